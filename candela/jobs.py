@@ -1,0 +1,287 @@
+"""Runnable jobs: one function ``(spark, data_dir) -> DataFrame`` per analysis.
+
+``data_dir`` is the folder holding the input tables as ``<name>.parquet``
+(``minute_bars``, ``bar_csv_lines``, ``instruments``, ``venues``). Jobs that
+write datasets write under the session's shared checkpoint folder (see
+:mod:`candela.storage`) and return what reading their output back gives.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from candela.operators import cleaning, quality, ranking, reference, reports, rollups, stats, volume
+from candela.operators.indicators import with_indicators, with_price_change
+from candela.plans.clean import clean_bars as _clean
+from candela.sources import csv_lines
+from candela.sources.tables import read_csv_lines, read_instruments, read_minute_bars, read_venues
+
+HOT_VENUE = "XHUB"
+HOT_SYMBOL = "KVA-USD"
+
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_minute_bars(spark, data_dir)
+
+
+def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clean(_raw(spark, data_dir))
+
+
+def _indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_indicators(_bars(spark, data_dir))
+
+
+# ---- raw-bar filters and features -------------------------------------------------
+
+def valid_bars(spark, data_dir):
+    return cleaning.valid_bars(_raw(spark, data_dir))
+
+
+def valid_bars_strict(spark, data_dir):
+    return cleaning.valid_bars_strict(_raw(spark, data_dir))
+
+
+def with_event_time(spark, data_dir):
+    return cleaning.with_event_time(_raw(spark, data_dir))
+
+
+def with_calendar(spark, data_dir):
+    return cleaning.with_calendar(cleaning.with_event_time(_raw(spark, data_dir)))
+
+
+def bar_features(spark, data_dir):
+    return cleaning.with_bar_features(_raw(spark, data_dir))
+
+
+def filter_price_outliers(spark, data_dir):
+    return cleaning.filter_price_outliers(cleaning.valid_bars_strict(_raw(spark, data_dir)))
+
+
+def price_profile(spark, data_dir):
+    return cleaning.price_profile(cleaning.valid_bars_strict(_raw(spark, data_dir)))
+
+
+def quarantine_invalid_bars(spark, data_dir):
+    return cleaning.quarantine_invalid_bars(_raw(spark, data_dir))
+
+
+def dedupe_bars(spark, data_dir):
+    return cleaning.dedupe_bars(_raw(spark, data_dir))
+
+
+def bar_quality_report(spark, data_dir):
+    return quality.bar_quality_report(_raw(spark, data_dir))
+
+
+def clean_bars(spark, data_dir):
+    return _bars(spark, data_dir)
+
+
+# ---- aggregates over clean bars ----------------------------------------------------
+
+def cleaned_price_profile(spark, data_dir):
+    return cleaning.cleaned_price_profile(_bars(spark, data_dir))
+
+
+def yearly_stats(spark, data_dir):
+    return stats.yearly_stats(_bars(spark, data_dir))
+
+
+def monthly_stats(spark, data_dir):
+    return stats.monthly_stats(_bars(spark, data_dir))
+
+
+def weekday_stats(spark, data_dir):
+    return stats.weekday_stats(_bars(spark, data_dir))
+
+
+def hour_of_day_stats(spark, data_dir):
+    return stats.hour_of_day_stats(_bars(spark, data_dir))
+
+
+def yearly_volatility(spark, data_dir):
+    return stats.yearly_volatility(_bars(spark, data_dir))
+
+
+def overall_volatility(spark, data_dir):
+    return stats.overall_volatility(_bars(spark, data_dir))
+
+
+def price_extremes(spark, data_dir):
+    return stats.price_extremes(stats.yearly_stats(_bars(spark, data_dir)))
+
+
+def volatility_summary(spark, data_dir):
+    return stats.volatility_summary(stats.yearly_volatility(_bars(spark, data_dir)))
+
+
+def best_worst_month(spark, data_dir):
+    return stats.best_worst_month(stats.monthly_stats(_bars(spark, data_dir)))
+
+
+def latest_year_price(spark, data_dir):
+    return stats.latest_year_price(stats.yearly_stats(_bars(spark, data_dir)))
+
+
+def return_quantiles(spark, data_dir):
+    return stats.return_quantiles(_bars(spark, data_dir))
+
+
+def volume_profile(spark, data_dir):
+    return volume.volume_profile(_bars(spark, data_dir))
+
+
+def volume_profile_exact(spark, data_dir):
+    return volume.volume_profile(_bars(spark, data_dir), exact=True)
+
+
+def volume_bounds(spark, data_dir):
+    return volume.volume_bounds(_bars(spark, data_dir))
+
+
+def filter_volume_outliers(spark, data_dir):
+    return volume.filter_volume_outliers(_bars(spark, data_dir))
+
+
+def volume_by_weekday(spark, data_dir):
+    return volume.volume_by_weekday(_bars(spark, data_dir))
+
+
+def volume_by_weekday_exact(spark, data_dir):
+    return volume.volume_by_weekday(_bars(spark, data_dir), exact=True)
+
+
+def weekday_volume_labeled(spark, data_dir):
+    return volume.with_day_name(volume.volume_by_weekday(_bars(spark, data_dir)))
+
+
+def volume_price_correlation(spark, data_dir):
+    return volume.volume_price_correlation(_bars(spark, data_dir))
+
+
+# ---- rollups, quality and reference joins ------------------------------------------
+
+def daily_bars_rollup(spark, data_dir):
+    return rollups.daily_bars(_bars(spark, data_dir))
+
+
+def hourly_bars_rollup(spark, data_dir):
+    return rollups.hourly_bars(_bars(spark, data_dir))
+
+
+def consolidated_symbol_bars(spark, data_dir):
+    return rollups.consolidated_symbol_bars(_bars(spark, data_dir))
+
+
+def series_gaps(spark, data_dir):
+    return quality.series_gaps(_bars(spark, data_dir))
+
+
+def listing_violations(spark, data_dir):
+    return reference.listing_violations(_bars(spark, data_dir), read_instruments(spark, data_dir))
+
+
+def quote_asset_yearly_volume(spark, data_dir):
+    return reference.quote_asset_yearly_volume(_bars(spark, data_dir), read_instruments(spark, data_dir))
+
+
+def venue_local_weekday_stats(spark, data_dir):
+    return reference.venue_local_weekday_stats(_bars(spark, data_dir), read_venues(spark, data_dir))
+
+
+def yearly_volatility_top_symbols(spark, data_dir):
+    return ranking.yearly_volatility_top_symbols(stats.yearly_volatility(_bars(spark, data_dir)))
+
+
+def yearly_return_top_movers(spark, data_dir):
+    return ranking.yearly_return_top_movers(_bars(spark, data_dir))
+
+
+# ---- rolling indicators ------------------------------------------------------------
+
+_KEY = ["venue", "symbol", "ts", "close"]
+
+
+def technical_indicators(spark, data_dir):
+    return _indicators(spark, data_dir)
+
+
+def price_change(spark, data_dir):
+    return with_price_change(_bars(spark, data_dir)).select(*_KEY, "prev_close", "change")
+
+
+def moving_averages(spark, data_dir):
+    return _indicators(spark, data_dir).select(*_KEY, "sma_7", "sma_12", "sma_14", "sma_20", "sma_26", "sma_30", "sma_90")
+
+
+def rolling_stddev(spark, data_dir):
+    return _indicators(spark, data_dir).select(*_KEY, "stddev_20")
+
+
+def bollinger_bands(spark, data_dir):
+    return _indicators(spark, data_dir).select(*_KEY, "sma_20", "stddev_20", "band_upper", "band_lower")
+
+
+def macd(spark, data_dir):
+    return _indicators(spark, data_dir).select(*_KEY, "macd", "macd_signal", "macd_hist")
+
+
+def rsi(spark, data_dir):
+    return _indicators(spark, data_dir).select(*_KEY, "rsi_14", "rsi_30")
+
+
+def hot_series_indicators(spark, data_dir):
+    raw = _raw(spark, data_dir).filter((F.col("venue") == HOT_VENUE) & (F.col("symbol") == HOT_SYMBOL))
+    return with_indicators(_clean(raw))
+
+
+def latest_bars(spark, data_dir):
+    return reports.latest_bars(_bars(spark, data_dir), 1000)
+
+
+def latest_snapshot(spark, data_dir):
+    return reports.latest_snapshot(_bars(spark, data_dir))
+
+
+def latest_year(spark, data_dir):
+    return reports.latest_year(_bars(spark, data_dir))
+
+
+def bollinger_series(spark, data_dir):
+    return reports.bollinger_series(reports.latest_year(_bars(spark, data_dir)))
+
+
+def macd_series(spark, data_dir):
+    return reports.macd_series(reports.latest_year(_bars(spark, data_dir)))
+
+
+def rsi_series(spark, data_dir):
+    return reports.rsi_series(reports.latest_year(_bars(spark, data_dir)))
+
+
+def macd_crossovers(spark, data_dir):
+    return reports.macd_crossovers(_bars(spark, data_dir))
+
+
+def bollinger_breaches(spark, data_dir):
+    return reports.bollinger_breaches(_indicators(spark, data_dir))
+
+
+def rsi_zone_counts(spark, data_dir):
+    return reports.rsi_zone_counts(_indicators(spark, data_dir))
+
+
+# ---- CSV exports -------------------------------------------------------------------
+
+def read_bars_csv(spark, data_dir):
+    return csv_lines.read_bars_csv(read_csv_lines(spark, data_dir))
+
+
+def csv_rejected_lines(spark, data_dir):
+    return csv_lines.csv_rejected_lines(read_csv_lines(spark, data_dir))
+
+
+def load_clean_bars(spark, data_dir):
+    parsed = csv_lines.read_bars_csv(read_csv_lines(spark, data_dir))
+    return _clean(parsed.drop("file_name", "line_no"))
+

@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL states exactly.
+
+Tables are registered as views under their names (``minute_bars``,
+``bar_csv_lines``, ``instruments``, ``venues``). The tests compare each job
+with its statement, with a small relative tolerance on floating values.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
