@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from candela.functions.numeric import is_finite
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def epoch() -> Column:
+    """The Unix epoch as a ``TIMESTAMP_NTZ`` literal."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 # Epoch seconds outside this range cannot be represented as a timestamp
 # (years 0001-9999); they are treated like non-finite values.
@@ -24,23 +26,29 @@ def epoch_to_ts(epoch_s: Column) -> Column:
     """
     usable = is_finite(epoch_s) & (epoch_s >= _MIN_EPOCH_S) & (epoch_s <= _MAX_EPOCH_S)
     seconds = F.when(usable, epoch_s.try_cast("long"))
-    return F.timestamp_add("SECOND", seconds, EPOCH)
+    return F.timestamp_add("SECOND", seconds, epoch())
 
 
 def ts_seconds(ts: Column) -> Column:
-    """Whole seconds since the epoch of a ``TIMESTAMP_NTZ`` (floor)."""
-    return F.timestamp_diff("SECOND", EPOCH, ts)
+    """Whole seconds since the epoch of a ``TIMESTAMP_NTZ`` (read as UTC).
+
+    ``unix_timestamp`` reads a ``TIMESTAMP_NTZ`` as UTC; ``timestamp_diff``
+    would route it through the session time zone.
+    """
+    return F.unix_timestamp(ts)
 
 
-def ts_micros(ts: Column) -> Column:
-    """Microseconds since the epoch of a ``TIMESTAMP_NTZ``."""
-    return F.timestamp_diff("MICROSECOND", EPOCH, ts)
+def epoch_to_ts_micros(epoch_s: Column) -> Column:
+    """Epoch seconds to a UTC ``TIMESTAMP_NTZ`` keeping microseconds (NULL if not finite)."""
+    usable = is_finite(epoch_s) & (epoch_s >= _MIN_EPOCH_S) & (epoch_s <= _MAX_EPOCH_S)
+    micros = F.when(usable, (epoch_s * F.lit(1e6)).try_cast("long"))
+    return F.timestamp_add("MICROSECOND", micros, epoch())
 
 
 def truncate_ts(ts: Column, unit_seconds: int) -> Column:
     """Start of the ``unit_seconds``-long slot holding ``ts`` (minute = 60, hour = 3600)."""
     secs = ts_seconds(ts)
-    return F.timestamp_add("SECOND", secs - F.pmod(secs, F.lit(unit_seconds)), EPOCH)
+    return F.timestamp_add("SECOND", secs - F.pmod(secs, F.lit(unit_seconds)), epoch())
 
 
 def calendar_parts(ts: Column) -> dict[str, Column]:

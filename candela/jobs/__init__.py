@@ -285,3 +285,15 @@ def load_clean_bars(spark, data_dir):
     parsed = csv_lines.read_bars_csv(read_csv_lines(spark, data_dir))
     return _clean(parsed.drop("file_name", "line_no"))
 
+
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB statements stating the result of jobs exactly, keyed by job name.
+
+    Each ``<job>.sql`` file beside this module is one self-contained statement
+    over the input tables registered as views under their names.
+    """
+    import pathlib
+
+    here = pathlib.Path(__file__).parent
+    return {p.stem: p.read_text() for p in sorted(here.glob("*.sql"))}

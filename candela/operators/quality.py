@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.numeric import is_finite
-from candela.functions.time import epoch_to_ts, ts_micros, ts_seconds
+from candela.functions.time import epoch_to_ts, epoch_to_ts_micros, ts_seconds
 from candela.functions.validity import strict_valid
 from candela.schema import RAW_COLUMNS, SERIES_KEYS
 
@@ -23,13 +23,13 @@ def bar_quality_report(raw: DataFrame, keys=SERIES_KEYS, late_after_s: float = 3
     """
     e = F.col("epoch_s")
     finite = F.coalesce(is_finite(e), F.lit(False))
-    received_s = ts_micros(F.col("received_at")) / F.lit(1e6)
+    deadline = F.timestamp_add("MICROSECOND", F.lit(int((bar_s + late_after_s) * 1e6)), epoch_to_ts_micros(e))
     flags = {
         "_invalid": (~strict_valid()).cast("long"),
         "_zero_volume": F.coalesce(F.col("volume") == 0, F.lit(False)).cast("long"),
         "_high_below_low": F.coalesce(F.col("high") < F.col("low"), F.lit(False)).cast("long"),
         "_fractional": (finite & (e != F.floor(e))).cast("long"),
-        "_late": (finite & (received_s > e + F.lit(bar_s + late_after_s))).cast("long"),
+        "_late": F.coalesce(finite & (F.col("received_at") > deadline), F.lit(False)).cast("long"),
     }
     distinct_rows = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     per_row = distinct_rows.withColumns(flags).withColumn("_ts", epoch_to_ts(e))

@@ -34,7 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.functions.time import EPOCH, ts_seconds
+from candela.functions.time import epoch, ts_seconds
 from candela.schema import SERIES_KEYS, SERIES_ORDER
 
 DEFAULT_BLOCK_ROWS = 50_000
@@ -88,7 +88,7 @@ def layout(
         "_bucket_rows",
         F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_bucket_start"),
         F.sum("_bucket_rows").over(whole).alias("_series_rows"),
-        F.timestamp_add("SECOND", F.col("_bucket") * F.lit(bucket_seconds), EPOCH).alias("_bucket_time"),
+        F.timestamp_add("SECOND", F.col("_bucket") * F.lit(bucket_seconds), epoch()).alias("_bucket_time"),
     )
 
     positioned = tuples.join(buckets.select(*keys, "_bucket", "_bucket_start"), [*keys, "_bucket"])

@@ -75,7 +75,9 @@ def _bounds(bars: DataFrame, keys, k: float) -> DataFrame:
     return s.select(
         *keys,
         "_sd",
-        F.greatest(F.lit(0.0), F.col("_mean") - F.lit(k) * F.col("_sd")).alias("_lower"),
+        F.when(F.col("_sd").isNotNull(), F.greatest(F.lit(0.0), F.col("_mean") - F.lit(k) * F.col("_sd"))).alias(
+            "_lower"
+        ),
         (F.col("_mean") + F.lit(k) * F.col("_sd")).alias("_upper"),
     )
 
