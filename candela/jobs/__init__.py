@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from candela.operators import cleaning, quality, ranking, reference, reports, rollups, stats, volume
 from candela.operators.indicators import with_indicators, with_price_change
+from candela.plans import ingest, market
 from candela.plans.clean import clean_bars as _clean
+from candela.storage import run_folder, stage
 from candela.sources import csv_lines
 from candela.sources.tables import read_csv_lines, read_instruments, read_minute_bars, read_venues
 
@@ -286,6 +288,33 @@ def load_clean_bars(spark, data_dir):
     return _clean(parsed.drop("file_name", "line_no"))
 
 
+def ingest_csv_exports(spark, data_dir):
+    out = run_folder(spark, "ingest_csv_exports")
+    return ingest.ingest_csv_exports(spark, read_csv_lines(spark, data_dir), out)
+
+
+# ---- published datasets ------------------------------------------------------------
+
+def write_bars_parquet(spark, data_dir):
+    out = run_folder(spark, "write_bars_parquet")
+    return market.write_bars_parquet(spark, _bars(spark, data_dir), out)
+
+
+def export_latest_indicators(spark, data_dir):
+    out = run_folder(spark, "export_latest_indicators")
+    return market.export_latest_indicators(spark, _bars(spark, data_dir), out)
+
+
+def analyze_market(spark, data_dir):
+    out = run_folder(spark, "analyze_market")
+    return market.analyze_market(spark, _bars(spark, data_dir), out)
+
+
+def market_summary(spark, data_dir):
+    staged = stage(spark, _bars(spark, data_dir), run_folder(spark, "market_summary"))
+    return market.market_summary(staged)
+
+
 
 def reference_sql() -> dict[str, str]:
     """DuckDB statements stating the result of jobs exactly, keyed by job name.

@@ -36,3 +36,22 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "candela", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def stage(spark: SparkSession, df, folder: str):
+    """Write ``df`` as Parquet to ``folder`` and read it back.
+
+    Cuts the lineage at a shared-storage table, so later steps reuse the rows
+    instead of recomputing them, and a lost executor costs a re-read rather
+    than a recomputation.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder).select(*df.columns)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder this run created itself (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(path, True)
