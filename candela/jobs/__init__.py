@@ -9,7 +9,7 @@ write datasets write under the session's shared checkpoint folder (see
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.operators import cleaning, quality, ranking, reference, reports, rollups, stats, volume
+from candela.operators import cleaning, correlation, quality, ranking, reference, reports, rollups, smoothing, stats, volume
 from candela.operators.indicators import with_indicators, with_price_change
 from candela.plans import ingest, market
 from candela.plans.clean import clean_bars as _clean
@@ -195,6 +195,10 @@ def yearly_volatility_top_symbols(spark, data_dir):
     return ranking.yearly_volatility_top_symbols(stats.yearly_volatility(_bars(spark, data_dir)))
 
 
+def pairwise_return_correlation(spark, data_dir):
+    return correlation.pairwise_return_correlation(_bars(spark, data_dir))
+
+
 def yearly_return_top_movers(spark, data_dir):
     return ranking.yearly_return_top_movers(_bars(spark, data_dir))
 
@@ -273,6 +277,14 @@ def rsi_zone_counts(spark, data_dir):
     return reports.rsi_zone_counts(_indicators(spark, data_dir))
 
 
+def ema_macd(spark, data_dir):
+    return smoothing.ema_macd(_bars(spark, data_dir))
+
+
+def wilder_rsi(spark, data_dir):
+    return smoothing.wilder_rsi(_bars(spark, data_dir))
+
+
 # ---- CSV exports -------------------------------------------------------------------
 
 def read_bars_csv(spark, data_dir):
