@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import cleaning, correlation, quality, ranking, reference, reports, rollups, smoothing, stats, volume
 from candela.operators.indicators import with_indicators, with_price_change
-from candela.plans import ingest, market
+from candela.plans import incremental, ingest, market
 from candela.plans.clean import clean_bars as _clean
 from candela.storage import run_folder, stage
 from candela.sources import csv_lines
@@ -322,6 +322,11 @@ def analyze_market(spark, data_dir):
     return market.analyze_market(spark, _bars(spark, data_dir), out)
 
 
+def incremental_indicator_update(spark, data_dir):
+    state = run_folder(spark, "incremental_indicator_update")
+    return incremental.incremental_indicator_update(spark, _raw(spark, data_dir), state)
+
+
 def market_summary(spark, data_dir):
     staged = stage(spark, _bars(spark, data_dir), run_folder(spark, "market_summary"))
     return market.market_summary(staged)

@@ -1,0 +1,34 @@
+"""Recomputing the indicator table for the series that received new bars.
+
+The indicator table is partitioned by series. Only series with new bars are
+recomputed, and only their partitions are replaced, so a rerun of the same
+step writes the same partitions again (idempotent).
+"""
+
+from pyspark.sql import DataFrame
+
+from candela.operators.indicators import INDICATOR_COLUMNS, with_indicators
+from candela.operators.joins import broadcast_if_small
+from candela.schema import CLEAN_COLUMNS, SERIES_KEYS
+from candela.sources.parquet import overwrite_partitions, read_partitioned
+
+INDICATOR_TABLE_COLUMNS = (*CLEAN_COLUMNS, *INDICATOR_COLUMNS)
+
+INDICATOR_TABLE_SCHEMA = (
+    "ts timestamp_ntz, open double, high double, low double, close double, volume double, "
+    "year int, month int, day int, hour int, day_of_week int, bar_return double, bar_range double, "
+    "log_volume double, "
+    + ", ".join(f"{c} double" for c in INDICATOR_COLUMNS)
+    + ", venue string, symbol string"
+)
+
+
+def refresh_series(clean: DataFrame, touched: DataFrame, table_dir: str, keys=SERIES_KEYS) -> None:
+    """Recompute indicators of the ``touched`` series (keys only) from ``clean``
+    and replace their partitions in ``table_dir``."""
+    subset = clean.join(broadcast_if_small(touched.select(*keys).distinct()), list(keys), "left_semi")
+    overwrite_partitions(with_indicators(subset, keys), table_dir, keys)
+
+
+def read_indicator_table(spark, table_dir: str) -> DataFrame:
+    return read_partitioned(spark, table_dir, INDICATOR_TABLE_SCHEMA, INDICATOR_TABLE_COLUMNS)
