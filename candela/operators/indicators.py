@@ -66,16 +66,20 @@ def _indicator_passes(rows: DataFrame, keys, p: IndicatorParams) -> DataFrame:
         return S.last_rows(keys, n)
 
     w = S.block_window(keys)
-    band_mean = F.avg("close").over(last(p.band_period))
+    sma = {n: F.avg("close").over(last(n)) for n in p.sma_periods}
+
+    def mean_of(n):
+        # Reuse an SMA column when the period is one of them.
+        return F.col(f"sma_{n}") if n in p.sma_periods else F.avg("close").over(last(n))
+
     first = rows.withColumns(
         {
-            **{f"sma_{n}": F.avg("close").over(last(n)) for n in p.sma_periods},
-            "_band_mean": band_mean,
+            **{f"sma_{n}": c for n, c in sma.items()},
             f"stddev_{p.band_period}": F.stddev_samp("close").over(last(p.band_period)),
-            "_fast": F.avg("close").over(last(p.macd_fast)),
-            "_slow": F.avg("close").over(last(p.macd_slow)),
             "_change": F.col("close") - F.lag("close", 1).over(w),
         }
+    ).withColumns(
+        {"_band_mean": mean_of(p.band_period), "_fast": mean_of(p.macd_fast), "_slow": mean_of(p.macd_slow)}
     )
     sd = F.col(f"stddev_{p.band_period}")
     second = first.withColumns(

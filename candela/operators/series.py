@@ -71,9 +71,10 @@ def layout(
         raise ValueError("bucket_seconds must divide a day")
     keys, order = tuple(keys), tuple(order)
     extra = [c for c in bars.columns if c not in keys and c not in order]
-    group = [*keys, *order]
-    aggs = [F.count(F.lit(1)).alias("_copies")] + [F.first(c).alias(c) for c in extra]
-    tuples = bars.groupBy(*group).agg(*aggs)
+    # Other columns are functions of keys and order, so grouping by them as well
+    # leaves the groups unchanged; the bucket totals below then reuse this
+    # aggregate's exchange instead of recomputing the input.
+    tuples = bars.groupBy(*keys, *order, *extra).agg(F.count(F.lit(1)).alias("_copies"))
     tuples = tuples.withColumn("_bucket", F.floor(ts_seconds(F.col(order[0])) / F.lit(bucket_seconds)))
 
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
