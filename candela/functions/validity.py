@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candela.functions.numeric import is_finite
+from candela.functions.numeric import POS_INF, is_finite
 from candela.schema import BAR_VALUES
 
 
@@ -21,11 +21,17 @@ def positive_values(values=BAR_VALUES) -> Column:
 def strict_valid(epoch_col: str = "epoch_s", values=BAR_VALUES) -> Column:
     """Strict rule: finite time, and every value non-null, finite and ``> 0``.
 
-    ``0 < x < +inf`` is False for NULL, NaN and infinities alike. The result is
-    never NULL, so it can also be negated to select the invalid rows.
+    ``0 < x < +inf`` is not true for NULL, NaN (which Spark orders above
+    +infinity) or infinities. The predicate is a plain conjunction of
+    comparisons, so a filter on it is pushed into the Parquet scan; it is NULL
+    for rows with NULLs, which a filter drops.
     """
-    pred = is_finite(F.col(epoch_col)) & _all([(F.col(v) > 0) & is_finite(F.col(v)) for v in values])
-    return F.coalesce(pred, F.lit(False))
+    return is_finite(F.col(epoch_col)) & _all([(F.col(v) > 0) & (F.col(v) < F.lit(POS_INF)) for v in values])
+
+
+def strict_valid_flag(epoch_col: str = "epoch_s", values=BAR_VALUES) -> Column:
+    """:func:`strict_valid` as a never-NULL boolean, safe to negate."""
+    return F.coalesce(strict_valid(epoch_col, values), F.lit(False))
 
 
 def invalid_reason(epoch_col: str = "epoch_s", values=BAR_VALUES) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candela.functions.numeric import is_finite
 from candela.functions.time import epoch_to_ts, epoch_to_ts_micros, ts_seconds
-from candela.functions.validity import strict_valid
+from candela.functions.validity import strict_valid_flag
 from candela.schema import RAW_COLUMNS, SERIES_KEYS
 
 
@@ -25,7 +25,7 @@ def bar_quality_report(raw: DataFrame, keys=SERIES_KEYS, late_after_s: float = 3
     finite = F.coalesce(is_finite(e), F.lit(False))
     deadline = F.timestamp_add("MICROSECOND", F.lit(int((bar_s + late_after_s) * 1e6)), epoch_to_ts_micros(e))
     flags = {
-        "_invalid": (~strict_valid()).cast("long"),
+        "_invalid": (~strict_valid_flag()).cast("long"),
         "_zero_volume": F.coalesce(F.col("volume") == 0, F.lit(False)).cast("long"),
         "_high_below_low": F.coalesce(F.col("high") < F.col("low"), F.lit(False)).cast("long"),
         "_fractional": (finite & (e != F.floor(e))).cast("long"),
