@@ -60,3 +60,12 @@ def calendar_parts(ts: Column) -> dict[str, Column]:
         "hour": F.hour(ts),
         "day_of_week": F.dayofweek(ts),
     }
+
+
+def ntz_literal(value) -> Column:
+    """A Python ``datetime`` as a ``TIMESTAMP_NTZ`` literal.
+
+    ``F.lit(datetime)`` would make a zoned ``TIMESTAMP`` through the Python
+    process's time zone; this keeps the wall-clock value as it is.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
