@@ -13,7 +13,7 @@ from candela.operators import cleaning, correlation, quality, ranking, reference
 from candela.operators.indicators import with_indicators, with_price_change
 from candela.plans import incremental, ingest, market
 from candela.plans.clean import clean_bars as _clean
-from candela.storage import run_folder, stage
+from candela.storage import job_folder, stage
 from candela.sources import csv_lines
 from candela.sources.tables import read_csv_lines, read_instruments, read_minute_bars, read_venues
 
@@ -301,34 +301,34 @@ def load_clean_bars(spark, data_dir):
 
 
 def ingest_csv_exports(spark, data_dir):
-    out = run_folder(spark, "ingest_csv_exports")
+    out = job_folder(spark, "ingest_csv_exports", data_dir)
     return ingest.ingest_csv_exports(spark, read_csv_lines(spark, data_dir), out)
 
 
 # ---- published datasets ------------------------------------------------------------
 
 def write_bars_parquet(spark, data_dir):
-    out = run_folder(spark, "write_bars_parquet")
+    out = job_folder(spark, "write_bars_parquet", data_dir)
     return market.write_bars_parquet(spark, _bars(spark, data_dir), out)
 
 
 def export_latest_indicators(spark, data_dir):
-    out = run_folder(spark, "export_latest_indicators")
+    out = job_folder(spark, "export_latest_indicators", data_dir)
     return market.export_latest_indicators(spark, _bars(spark, data_dir), out)
 
 
 def analyze_market(spark, data_dir):
-    out = run_folder(spark, "analyze_market")
+    out = job_folder(spark, "analyze_market", data_dir)
     return market.analyze_market(spark, _bars(spark, data_dir), out)
 
 
 def incremental_indicator_update(spark, data_dir):
-    state = run_folder(spark, "incremental_indicator_update")
+    state = job_folder(spark, "incremental_indicator_update", data_dir)
     return incremental.incremental_indicator_update(spark, _raw(spark, data_dir), state)
 
 
 def market_summary(spark, data_dir):
-    staged = stage(spark, _bars(spark, data_dir), run_folder(spark, "market_summary"))
+    staged = stage(spark, _bars(spark, data_dir), job_folder(spark, "market_summary", data_dir))
     return market.market_summary(staged)
 
 

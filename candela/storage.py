@@ -55,3 +55,15 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(path, True)
+
+
+def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A stable folder for ``job`` over the tables in ``data_dir``.
+
+    Running the job again on the same input replaces what the previous run
+    wrote there (and resumable jobs resume from it).
+    """
+    import hashlib
+
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return os.path.join(shared_root(spark), "candela", job, tag)
