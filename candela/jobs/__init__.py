@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import cleaning, correlation, quality, ranking, reference, reports, rollups, smoothing, stats, volume
+from candela.operators import indicators as ind
 from candela.operators.indicators import with_indicators, with_price_change
 from candela.plans import incremental, ingest, market
 from candela.plans.clean import clean_bars as _clean
@@ -217,23 +218,24 @@ def price_change(spark, data_dir):
 
 
 def moving_averages(spark, data_dir):
-    return _indicators(spark, data_dir).select(*_KEY, "sma_7", "sma_12", "sma_14", "sma_20", "sma_26", "sma_30", "sma_90")
+    out = ind.with_sma(_bars(spark, data_dir))
+    return out.select(*_KEY, "sma_7", "sma_12", "sma_14", "sma_20", "sma_26", "sma_30", "sma_90")
 
 
 def rolling_stddev(spark, data_dir):
-    return _indicators(spark, data_dir).select(*_KEY, "stddev_20")
+    return ind.with_rolling_stddev(_bars(spark, data_dir)).select(*_KEY, "stddev_20")
 
 
 def bollinger_bands(spark, data_dir):
-    return _indicators(spark, data_dir).select(*_KEY, "sma_20", "stddev_20", "band_upper", "band_lower")
+    return ind.with_bollinger(_bars(spark, data_dir)).select(*_KEY, "sma_20", "stddev_20", "band_upper", "band_lower")
 
 
 def macd(spark, data_dir):
-    return _indicators(spark, data_dir).select(*_KEY, "macd", "macd_signal", "macd_hist")
+    return ind.with_macd(_bars(spark, data_dir)).select(*_KEY, "macd", "macd_signal", "macd_hist")
 
 
 def rsi(spark, data_dir):
-    return _indicators(spark, data_dir).select(*_KEY, "rsi_14", "rsi_30")
+    return ind.with_rsi(_bars(spark, data_dir)).select(*_KEY, "rsi_14", "rsi_30")
 
 
 def hot_series_indicators(spark, data_dir):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.functions.features import feature_columns
+from candela.functions.labels import MONTH_NAMES, WEEKDAY_NAMES, label
 from candela.functions.time import calendar_parts, epoch_to_ts
 from candela.functions.validity import invalid_reason, positive_values, strict_valid
 from candela.schema import BAR_VALUES, SERIES_KEYS
@@ -32,12 +33,19 @@ def quarantine_invalid_bars(raw: DataFrame, epoch_col: str = "epoch_s") -> DataF
     return raw.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
-def with_event_time(df: DataFrame, epoch_col: str = "epoch_s", ts_col: str = "ts") -> DataFrame:
-    """Replace epoch seconds by a UTC ``TIMESTAMP_NTZ``, truncated to whole seconds."""
+def with_event_time(df: DataFrame, epoch_col: str = "epoch_s", ts_col: str = "ts", tz: str = "UTC") -> DataFrame:
+    """Replace epoch seconds by a ``TIMESTAMP_NTZ``, truncated to whole seconds.
+
+    The timestamp is the wall-clock time in ``tz`` (UTC by default); it never
+    depends on the session time zone.
+    """
+    ts = epoch_to_ts(F.col(epoch_col))
+    if tz != "UTC":
+        ts = F.convert_timezone(F.lit("UTC"), F.lit(tz), ts)
     cols = []
     for c in df.columns:
         if c == epoch_col:
-            cols.append(epoch_to_ts(F.col(epoch_col)).alias(ts_col))
+            cols.append(ts.alias(ts_col))
         elif c != ts_col:
             cols.append(F.col(c))
     return df.select(*cols)
@@ -48,6 +56,15 @@ def with_calendar(df: DataFrame, ts_col: str = "ts") -> DataFrame:
     return df.withColumns(calendar_parts(F.col(ts_col)))
 
 
+def with_calendar_labels(df: DataFrame, month_names=None, weekday_names=None) -> DataFrame:
+    """Add ``month_name`` and ``day_name`` (English by default), ``N/A`` when unknown."""
+    months = tuple(month_names) if month_names else MONTH_NAMES
+    days = tuple(weekday_names) if weekday_names else WEEKDAY_NAMES
+    return df.withColumns(
+        {"month_name": label(F.col("month"), months), "day_name": label(F.col("day_of_week"), days)}
+    )
+
+
 def with_bar_features(df: DataFrame) -> DataFrame:
     """Add bar_return, bar_range and log_volume."""
     return df.withColumns(feature_columns())

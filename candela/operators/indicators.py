@@ -184,3 +184,48 @@ def with_indicators(
     """Clean bars plus every indicator column (see module docstring)."""
     rows = indicator_rows(bars, keys, params, block_rows, bucket_seconds, tail)
     return rows.drop("_pos", "_block")
+
+
+def _subset(bars, params: IndicatorParams, columns, keys, block_rows, bucket_seconds, reach) -> DataFrame:
+    def passes(rows, k):
+        return _indicator_passes(rows, k, params)
+
+    out = blocked_apply(bars, passes, reach, columns, keys, block_rows, bucket_seconds)
+    return out.drop("_pos", "_block")
+
+
+def with_sma(bars, periods=(7, 12, 14, 20, 26, 30, 90), keys=SERIES_KEYS, block_rows=S.DEFAULT_BLOCK_ROWS,
+             bucket_seconds=S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Simple moving averages ``sma_n`` of close over ``last(n)``, no warm-up NULLs."""
+    p = IndicatorParams(sma_periods=tuple(periods))
+    return _subset(bars, p, [f"sma_{n}" for n in periods], keys, block_rows, bucket_seconds, max(periods) - 1)
+
+
+def with_rolling_stddev(bars, period=20, keys=SERIES_KEYS, block_rows=S.DEFAULT_BLOCK_ROWS,
+                        bucket_seconds=S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Sample standard deviation ``stddev_n`` of close over ``last(n)``; NULL on a series' first row."""
+    p = IndicatorParams(sma_periods=(period,), band_period=period)
+    return _subset(bars, p, [f"stddev_{period}"], keys, block_rows, bucket_seconds, period - 1)
+
+
+def with_bollinger(bars, period=20, width=2.0, keys=SERIES_KEYS, block_rows=S.DEFAULT_BLOCK_ROWS,
+                   bucket_seconds=S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """``sma_n``, ``stddev_n`` and bands at ``sma_n +/- width * stddev_n``."""
+    p = IndicatorParams(sma_periods=(period,), band_period=period, band_width=width)
+    cols = [f"sma_{period}", f"stddev_{period}", "band_upper", "band_lower"]
+    return _subset(bars, p, cols, keys, block_rows, bucket_seconds, period - 1)
+
+
+def with_macd(bars, fast=12, slow=26, signal=9, keys=SERIES_KEYS, block_rows=S.DEFAULT_BLOCK_ROWS,
+              bucket_seconds=S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """``macd = sma_fast - sma_slow`` (simple means), its ``signal``-row mean and the histogram."""
+    p = IndicatorParams(sma_periods=(fast, slow), macd_fast=fast, macd_slow=slow, macd_signal=signal)
+    reach = max(fast, slow) - 1 + signal - 1
+    return _subset(bars, p, ["macd", "macd_signal", "macd_hist"], keys, block_rows, bucket_seconds, reach)
+
+
+def with_rsi(bars, periods=(14, 30), keys=SERIES_KEYS, block_rows=S.DEFAULT_BLOCK_ROWS,
+             bucket_seconds=S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """``rsi_n`` from simple means of gains and losses over ``last(n)``; 100 without losses."""
+    p = IndicatorParams(sma_periods=(1,), rsi_periods=tuple(periods))
+    return _subset(bars, p, [f"rsi_{n}" for n in periods], keys, block_rows, bucket_seconds, max(periods))

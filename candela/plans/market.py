@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candela.operators import reports, stats, volume
 from candela.sources.parquet import audit_exports, read_back, write_parquet
-from candela.storage import stage
+from candela.storage import remove_own_folder, stage
 from candela.schema import SERIES_KEYS
 
 # Dataset names of the published analysis, in publication order.
@@ -45,11 +45,14 @@ def analyze_market(spark: SparkSession, bars: DataFrame, out_dir: str) -> DataFr
     """Publish the seven datasets under ``out_dir`` and return their audit.
 
     ``bars`` (clean bars) is staged once as a Parquet table under
-    ``out_dir/_clean_bars`` and every dataset is computed from that table.
+    ``out_dir/_clean_bars`` and every dataset is computed from that table;
+    the staging table is removed once the datasets are written.
     Returns ``dataset, n_rows, status`` read back from the written folders.
     """
-    staged = stage(spark, bars, os.path.join(out_dir, "_clean_bars"))
+    staging = os.path.join(out_dir, "_clean_bars")
+    staged = stage(spark, bars, staging)
     export_results(analysis_tables(staged), out_dir)
+    remove_own_folder(spark, staging)
     return audit_exports(spark, out_dir, DATASETS)
 
 

@@ -99,3 +99,31 @@ def parse_lines_with_reason(lines: DataFrame) -> DataFrame:
         *[parse_number(_field(i)).alias(name) for i, name in enumerate(CSV_FIELDS)],
         reject_reason().alias("parse_reason"),
     )
+
+
+CSV_FILE_SCHEMA = "epoch_s double, open double, high double, low double, close double, volume double"
+
+
+def read_csv_files(spark, path: str) -> DataFrame:
+    """Read export files directly with Spark's CSV reader and the fixed schema.
+
+    The header is skipped, fields are bound by position, unparseable or
+    missing fields become NULL (permissive mode) and extra fields are dropped.
+    Venue and symbol come from the ``.../VENUE/SYMBOL/YYYY-MM.csv`` path. Use
+    :func:`read_bars_csv` when exports arrive as a table of lines.
+    """
+    df = (
+        spark.read.schema(CSV_FILE_SCHEMA)
+        .option("header", "true")
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", "true")
+        .option("ignoreTrailingWhiteSpace", "true")
+        .csv(path)
+    )
+    parts = F.split(F.col("_metadata.file_path"), "/", -1)
+    n = F.size(parts)
+    return df.select(
+        F.element_at(parts, n - 2).alias("venue"),
+        F.element_at(parts, n - 1).alias("symbol"),
+        *CSV_FIELDS,
+    )

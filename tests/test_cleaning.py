@@ -150,3 +150,24 @@ def test_clean_bars_does_not_depend_on_session_zone(spark):
     )
     row = clean_bars(raw).first()
     assert row["ts"] == dt.datetime(2024, 3, 10, 2, 18, 30) and row["hour"] == 2
+
+
+def test_csv_files_reader(spark, tmp_path):
+    folder = tmp_path / "exports" / "XV" / "AB-USD"
+    folder.mkdir(parents=True)
+    (folder / "2024-01.csv").write_text("\n".join(DIRTY_CSV[:10]) + "\n")
+    from candela.sources.csv_lines import read_csv_files
+
+    rows = read_csv_files(spark, str(tmp_path / "exports" / "*" / "*" / "*.csv")).collect()
+    assert len(rows) == 9 and {r["venue"] for r in rows} == {"XV"} and {r["symbol"] for r in rows} == {"AB-USD"}
+    by_ts = {r["epoch_s"]: r for r in rows if r["epoch_s"] is not None}
+    assert by_ts[1704067440.0]["high"] is None and math.isnan(by_ts[1704067680.0]["close"])
+    assert by_ts[1704067500.0]["low"] is None
+
+
+def test_event_time_zone_and_labels(spark):
+    raw = spark.createDataFrame([("V", "S", 1704067200.0, 1.0, 1.0, 1.0, 1.0, 1.0, dt.datetime(2024, 1, 1))], RAW_SCHEMA)
+    tokyo = cleaning.with_event_time(raw, tz="Asia/Tokyo").first()
+    assert tokyo["ts"] == dt.datetime(2024, 1, 1, 9, 0)
+    labelled = cleaning.with_calendar_labels(cleaning.with_calendar(cleaning.with_event_time(raw))).first()
+    assert (labelled["month_name"], labelled["day_name"]) == ("January", "Monday")
