@@ -9,7 +9,7 @@ write datasets write under the session's shared checkpoint folder (see
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.operators import cleaning, correlation, quality, ranking, reference, reports, rollups, smoothing, stats, volume
+from candela.operators import cleaning, correlation, listings, quality, ranking, reports, rollups, smoothing, stats, volume
 from candela.operators import indicators as ind
 from candela.operators.indicators import with_indicators, with_price_change
 from candela.plans import incremental, ingest, market
@@ -162,7 +162,7 @@ def volume_price_correlation(spark, data_dir):
     return volume.volume_price_correlation(_bars(spark, data_dir))
 
 
-# ---- rollups, quality and reference joins ------------------------------------------
+# ---- rollups, quality and instrument/venue joins ------------------------------------------
 
 def daily_bars_rollup(spark, data_dir):
     return rollups.daily_bars(_bars(spark, data_dir))
@@ -181,15 +181,15 @@ def series_gaps(spark, data_dir):
 
 
 def listing_violations(spark, data_dir):
-    return reference.listing_violations(_bars(spark, data_dir), read_instruments(spark, data_dir))
+    return listings.listing_violations(_bars(spark, data_dir), read_instruments(spark, data_dir))
 
 
 def quote_asset_yearly_volume(spark, data_dir):
-    return reference.quote_asset_yearly_volume(_bars(spark, data_dir), read_instruments(spark, data_dir))
+    return listings.quote_asset_yearly_volume(_bars(spark, data_dir), read_instruments(spark, data_dir))
 
 
 def venue_local_weekday_stats(spark, data_dir):
-    return reference.venue_local_weekday_stats(_bars(spark, data_dir), read_venues(spark, data_dir))
+    return listings.venue_local_weekday_stats(_bars(spark, data_dir), read_venues(spark, data_dir))
 
 
 def yearly_volatility_top_symbols(spark, data_dir):
@@ -335,7 +335,7 @@ def market_summary(spark, data_dir):
 
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """DuckDB statements stating the result of jobs exactly, keyed by job name.
 
     Each ``<job>.sql`` file beside this module is one self-contained statement

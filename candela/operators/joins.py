@@ -1,16 +1,16 @@
-"""Joins of bars with small reference tables."""
+"""Joins of bars with small dimension tables (instrument and venue lists)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Reference tables (instruments, venues) are broadcast only below this many rows.
+# Dimension tables (instruments, venues) are broadcast only below this many rows.
 DIMENSION_BROADCAST_MAX_ROWS = 200_000
 
 
 def broadcast_if_small(dim: DataFrame, max_rows: int = DIMENSION_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a reference table for broadcast after checking its row count.
+    """Mark a dimension table for broadcast after checking its row count.
 
-    The count is one cheap job over the reference table; above ``max_rows``
+    The count is one cheap job over the dimension table; above ``max_rows``
     the table is left to a shuffle join, so the broadcast size stays bounded
     however the table grows.
     """

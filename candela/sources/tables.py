@@ -1,4 +1,4 @@
-"""Readers for the bar tables and their reference tables.
+"""Readers for the bar tables and the instrument and venue lists.
 
 Every reader takes the folder that holds the tables and reads
 ``<folder>/<name>.parquet``; column pruning and filters are pushed into the

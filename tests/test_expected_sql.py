@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the statement's rows."""
+"""Every job with an expected-result statement returns the statement's rows."""
 
 import os
 
@@ -8,12 +8,12 @@ from candela import jobs
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.conftest import data_root
 
-SQL = jobs.reference_sql()
+SQL = jobs.expected_sql()
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, name, dataset):
+def test_job_matches_expected_sql(spark, name, dataset):
     data_dir = os.path.join(data_root(), dataset)
     actual = spark_rows(getattr(jobs, name)(spark, data_dir))
     expected = duckdb_rows(data_dir, SQL[name])

@@ -53,7 +53,7 @@ def test_zigzag_rsi_and_change(spark):
     assert ch[0]["prev_close"] is None and ch[1]["prev_close"] == 10
 
 
-def _plain_reference(df):
+def _whole_series_window(df):
     w = Window.partitionBy("venue", "symbol").orderBy("ts", "open", "high", "low", "close", "volume")
 
     def last(n):
@@ -92,7 +92,7 @@ def test_blocked_equals_whole_series_window(spark, block_rows):
     got = with_indicators(bars, block_rows=block_rows).select(
         "venue", "symbol", "ts", "open", "high", "low", "close", "volume", "sma_7", "sma_90", "stddev_20", "macd"
     )
-    ref = _plain_reference(bars).select(*got.columns)
+    ref = _whole_series_window(bars).select(*got.columns)
     assert got.count() == bars.count()
     assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
 
