@@ -150,3 +150,29 @@ def test_market_summary_one_row_per_series(spark):
     bars = clean_bars(_feed(spark))
     s = market.market_summary(bars)
     assert s.count() == 2 and s.filter(F.col("latest_ts").isNull()).count() == 0
+
+
+def test_stream_indicators_late_bar_in_an_earlier_month(spark, tmp_path):
+    """Made-up bars every 6 hours over three months; late bars for the second
+    month arrive after the third month, so only a tail is recomputed."""
+    t0 = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(360):
+        ts = t0 + dt.timedelta(hours=6 * i)
+        for sym, base in (("AAA", 100.0), ("BBB", 20.0)):
+            p = base + (i * 7 % 23) - 11
+            epoch_s = (ts - dt.datetime(1970, 1, 1)).total_seconds()
+            rows.append(("V", sym, epoch_s, p, p + 1, p - 1, p, 1.0 + i % 3, ts + dt.timedelta(minutes=1)))
+    late_at = dt.datetime(2024, 4, 1)
+    for k in range(5):
+        ts = dt.datetime(2024, 2, 10, 1) + dt.timedelta(days=k)
+        rows.append(("V", "AAA", (ts - dt.datetime(1970, 1, 1)).total_seconds(), 50.0, 51.0, 49.0, 50.0, 9.0, late_at))
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    landing = _fresh(tmp_path)
+    for lo, hi in ((dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1)), (dt.datetime(2024, 3, 1), late_at), (late_at, dt.datetime(2025, 1, 1))):
+        part = raw.filter((F.col("received_at") >= ntz_literal(lo)) & (F.col("received_at") < ntz_literal(hi)))
+        part.coalesce(1).write.mode("append").parquet(landing)
+        time.sleep(1.0)
+    out = si.stream_indicators(spark, landing, _fresh(tmp_path), _fresh(tmp_path), _fresh(tmp_path))
+    expect = with_indicators(enrich(valid_bars_strict(raw)))
+    assert _same(out, expect.select(*out.columns))
