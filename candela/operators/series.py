@@ -110,7 +110,7 @@ def blocked_rows(
     Adds ``_block``, ``_pos`` (0-based position in the series) and ``_own``
     (True in the row's own block, False for warm-up copies). With
     ``min_position`` (keys, ``_min_pos``), blocks that own no row at or after
-    ``_min_pos`` are skipped before the shuffle.
+    ``_min_pos`` are skipped before the shuffle and ``_min_pos`` is kept.
     """
     if block_rows <= 0 or reach < 0:
         raise ValueError("block_rows must be positive and reach non-negative")
@@ -120,9 +120,9 @@ def blocked_rows(
     last = F.floor((F.col("_start") + F.col("_copies") - 1 + H) / B)
     pieces = t.withColumn("_block", F.explode(F.sequence(first, last)))
     if min_position is not None:
-        pieces = pieces.join(min_position, list(lay.keys)).filter(
-            (F.col("_block") + 1) * B - 1 >= F.col("_min_pos")
-        ).drop("_min_pos")
+        # Joined before the shuffle (one row per series); the column rides
+        # along so the final filter needs no second join.
+        pieces = pieces.join(min_position, list(lay.keys)).filter((F.col("_block") + 1) * B - 1 >= F.col("_min_pos"))
     lo = F.greatest(F.col("_start"), F.col("_block") * B - H)
     hi = F.least(F.col("_start") + F.col("_copies") - 1, (F.col("_block") + 1) * B - 1)
     pieces = pieces.withColumn("_lo", lo).withColumn("_hi", hi).drop("_start", "_copies")
@@ -165,5 +165,5 @@ def own_rows(rows: DataFrame, min_position: DataFrame | None, keys) -> DataFrame
     """Keep each row in its own block only (and at or after ``_min_pos`` when given)."""
     out = rows.filter(F.col("_own"))
     if min_position is not None:
-        out = out.join(min_position, list(keys)).filter(F.col("_pos") >= F.col("_min_pos")).drop("_min_pos")
+        out = out.filter(F.col("_pos") >= F.col("_min_pos")).drop("_min_pos")
     return out
