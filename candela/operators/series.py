@@ -71,16 +71,18 @@ def layout(
         raise ValueError("bucket_seconds must divide a day")
     keys, order = tuple(keys), tuple(order)
     extra = [c for c in bars.columns if c not in keys and c not in order]
+    bucket = F.floor(ts_seconds(F.col(order[0])) / F.lit(bucket_seconds))
     # Other columns are functions of keys and order, so grouping by them as well
-    # leaves the groups unchanged; the bucket totals below then reuse this
-    # aggregate's exchange instead of recomputing the input.
+    # leaves the groups unchanged.
     tuples = bars.groupBy(*keys, *order, *extra).agg(F.count(F.lit(1)).alias("_copies"))
-    tuples = tuples.withColumn("_bucket", F.floor(ts_seconds(F.col(order[0])) / F.lit(bucket_seconds)))
+    tuples = tuples.withColumn("_bucket", bucket)
 
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     tuples = tuples.withColumn("_offset", F.coalesce(F.sum("_copies").over(in_bucket), F.lit(0)))
 
-    per_bucket = tuples.groupBy(*keys, "_bucket").agg(F.sum("_copies").alias("_bucket_rows"))
+    # Bucket totals straight from the rows: the map-side partial aggregate
+    # leaves about one row per series and bucket to shuffle.
+    per_bucket = bars.groupBy(*keys, bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
     buckets = per_bucket.select(
