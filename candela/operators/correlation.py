@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candela.operators.worker_code import ship_package_code
 from candela.schema import SERIES_KEYS, SERIES_ORDER
 
 _PAIR_SCHEMA = (
@@ -96,6 +97,7 @@ def pairwise_return_correlation(bars: DataFrame, min_days: int = 30) -> DataFram
     ``min_days`` common dates of daily returns: ``n_days`` and the Pearson
     correlation of the two return series (NULL if either side is constant)."""
     ret = daily_returns(bars).withColumn("_month", F.trunc("day", "month"))
+    ship_package_code()
     parts = ret.groupBy("_month").applyInPandas(_month_pairs, _PAIR_SCHEMA)
     pair = ["venue_a", "symbol_a", "venue_b", "symbol_b"]
     tot = parts.groupBy(*pair).agg(

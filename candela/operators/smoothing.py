@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from candela.operators import series as S
+from candela.operators.worker_code import ship_package_code
 from candela.schema import SERIES_KEYS, SERIES_ORDER
 
 _PRECISION = 2.0**-60
@@ -90,6 +91,7 @@ def ema_macd(
 
     key_schema = ", ".join(f"{k} string" for k in keys)
     schema = f"{key_schema}, ts timestamp_ntz, close double, {fcol} double, {scol} double, macd double, macd_signal double, macd_hist double"
+    ship_package_code()
     return rows.groupBy(*keys, "_block").applyInPandas(per_block, schema)
 
 
@@ -124,4 +126,5 @@ def wilder_rsi(
 
     key_schema = ", ".join(f"{k} string" for k in keys)
     schema = f"{key_schema}, ts timestamp_ntz, close double, avg_gain double, avg_loss double, {rcol} double"
+    ship_package_code()
     return rows.groupBy(*keys, "_block").applyInPandas(per_block, schema)
