@@ -110,3 +110,20 @@ def test_latest_rows_use_full_history(spark):
     top = full.groupBy("symbol").agg(F.max(F.year("ts")).alias("y"))
     expect = full.join(top, "symbol").filter(F.year("ts") == F.col("y")).drop("y").select(*ly.columns)
     assert ly.exceptAll(expect).count() == 0 and expect.exceptAll(ly).count() == 0
+
+
+def test_one_long_series_spreads_over_many_tasks(spark):
+    from candela.operators.indicators import indicator_rows
+
+    bars = bars_from_closes(spark, [100 + (i % 37) for i in range(5000)])
+    # Adaptive execution would merge this small shuffle into one partition;
+    # switch that off to see how blocks are distributed.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        rows = indicator_rows(bars, block_rows=100).withColumn("_part", F.spark_partition_id())
+        assert rows.select("_block").distinct().count() == 50
+        per_part = [r["count"] for r in rows.groupBy("_part").count().collect()]
+    finally:
+        spark.conf.unset(key)
+    assert len(per_part) > 1 and max(per_part) < 5000
