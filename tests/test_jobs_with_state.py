@@ -67,12 +67,13 @@ def test_stream_clean_and_upsert_survive_a_restart(spark, tmp_path):
     up_sink, up_ckpt = _fresh(tmp_path), _fresh(tmp_path)
     _land(spark, raw.filter(F.col("received_at") < ntz_literal(dt.datetime(2024, 5, 1, 12))), landing, 2)
     sb.stream_clean_bars(spark, landing, sink, ckpt)
-    sb.stream_upsert_bars(spark, landing, up_sink, up_ckpt)
+    sb.stream_upsert_bars(spark, landing, up_sink, up_ckpt, snapshot_every=2)
     # the job stops here; more bars arrive; it restarts from its checkpoint
     _land(spark, raw.filter(F.col("received_at") >= ntz_literal(dt.datetime(2024, 5, 1, 12))), landing, 2)
     clean = sb.stream_clean_bars(spark, landing, sink, ckpt)
     assert _same(clean, enrich(valid_bars_strict(raw)))
-    upserted = sb.stream_upsert_bars(spark, landing, up_sink, up_ckpt)
+    upserted = sb.stream_upsert_bars(spark, landing, up_sink, up_ckpt, snapshot_every=2)
+    assert os.path.isdir(os.path.join(up_sink, "_snapshots"))
     assert _same(upserted, dedupe_bars(raw))
 
 
