@@ -14,6 +14,7 @@ from candela.operators import indicators as ind
 from candela.operators.indicators import with_indicators, with_price_change
 from candela.plans import incremental, ingest, market
 from candela.plans.clean import clean_bars as _clean
+from candela.plans.clean import write_quarantine
 from candela.storage import job_folder, stage
 from candela.sources import csv_lines
 from candela.sources.tables import read_csv_lines, read_instruments, read_minute_bars, read_venues
@@ -65,7 +66,8 @@ def price_profile(spark, data_dir):
 
 
 def quarantine_invalid_bars(spark, data_dir):
-    return cleaning.quarantine_invalid_bars(_raw(spark, data_dir))
+    out = job_folder(spark, "quarantine_invalid_bars", data_dir)
+    return write_quarantine(spark, _raw(spark, data_dir), out)
 
 
 def dedupe_bars(spark, data_dir):

@@ -1,15 +1,17 @@
 """Clean bars: the base table of every analysis."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from candela.operators.cleaning import (
     filter_price_outliers,
+    quarantine_invalid_bars,
     valid_bars_strict,
     with_bar_features,
     with_calendar,
     with_event_time,
 )
 from candela.schema import CLEAN_COLUMNS, SERIES_KEYS
+from candela.sources.parquet import read_back, write_parquet
 
 
 def enrich(valid: DataFrame) -> DataFrame:
@@ -26,3 +28,11 @@ def clean_bars(raw: DataFrame, keys=SERIES_KEYS, k: float = 5.0, near_max: float
     """
     kept = filter_price_outliers(valid_bars_strict(raw), keys, k=k, near_max=near_max)
     return enrich(kept)
+
+
+def write_quarantine(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """Write the rows the strict rule rejects, each with its first reason, to
+    their own Parquet table at ``path`` (replacing it); return the table."""
+    bad = quarantine_invalid_bars(raw)
+    write_parquet(bad, path)
+    return read_back(spark, path, bad)

@@ -32,9 +32,10 @@ def stream_hourly_rollup(
     A bar counts if it arrives within ``allowance_hours`` after its hour ends
     (an explicit per-row rule, so the result does not depend on how arrivals
     are batched). The event-time watermark trails the newest bar time by the
-    allowance; since bars arrive in order of receipt, no counted bar is
-    behind the watermark, and an hour's state is emitted and dropped once
-    the watermark passes its end. Returns the emitted hours read back.
+    allowance; since files arrive in order of receipt and no bar is stamped
+    later than its arrival, no counted bar is behind the watermark, and an
+    hour's state is emitted and dropped once the watermark passes its end.
+    Returns the emitted hours read back.
     """
     bars = counted_bars(read_bar_stream(spark, source_dir), allowance_hours).withColumn("_evt", event_instant("ts"))
     order = F.struct(*SERIES_ORDER)
