@@ -26,6 +26,7 @@ def stream_hourly_rollup(
     checkpoint_dir: str,
     allowance_hours: int = 2,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Hourly bars per series, each emitted once its lateness allowance has passed.
 
@@ -68,5 +69,5 @@ def stream_hourly_rollup(
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
-    run(writer, available_now)
+    run(writer, available_now, spark, state_partitions)
     return spark.read.parquet(sink_dir).select(*HOURLY_COLUMNS)
