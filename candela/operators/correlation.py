@@ -2,12 +2,14 @@
 
 Daily closes and returns are one row per series and day. Instead of joining
 the return table with itself on the date -- which emits every pair of series
-on every date -- each calendar month of returns is gathered as one small
-``days x series`` matrix per task (``applyInPandas``), where masked matrix
-products give, for every pair that trades together in that month, the count
-of common days and the sums needed for Pearson's correlation. Spark then adds
-those partial sums per pair across months. A pair is emitted at most once per
-month, and only when both series have returns on a common day.
+on every date -- returns are grouped by calendar month and by *tile pair*:
+series are hashed into tiles of about ``tile_series`` series, and each month's
+returns of tiles ``I`` and ``J`` form one small ``days x series`` matrix per
+task (``applyInPandas``). Masked matrix products give, for every pair that
+trades together in that month, the count of common days and the sums needed
+for Pearson's correlation; Spark adds those partial sums per pair across
+months. A pair is emitted at most once per month, and no task holds more than
+two tiles of series.
 """
 
 import numpy as np
@@ -41,9 +43,11 @@ def daily_returns(bars: DataFrame, keys=SERIES_KEYS) -> DataFrame:
 
 
 def _month_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
+    same_tile = pdf["_ti"].iloc[0] == pdf["_tj"].iloc[0]
     wide = pdf.pivot_table(index="day", columns=["venue", "symbol"], values="ret", aggfunc="first")
     wide = wide.reindex(sorted(wide.columns), axis=1)
     cols = list(wide.columns)
+    tile_of = pdf.drop_duplicates(["venue", "symbol"]).set_index(["venue", "symbol"])["_tile"]
     x = wide.to_numpy(dtype=float)
     m = ~np.isnan(x)
     mf = m.astype(float)
@@ -63,6 +67,10 @@ def _month_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
         hi[a] = _masked(vals, np.nanmax)
     ia, ib = np.triu_indices(k, 1)
     keep = n[ia, ib] > 0
+    if not same_tile:
+        # Pairs inside one tile belong to that tile's own group.
+        tiles = np.array([tile_of[c] for c in cols])
+        keep &= tiles[ia] != tiles[ib]
     ia, ib = ia[keep], ib[keep]
     return pd.DataFrame(
         {
@@ -92,13 +100,20 @@ def _masked(vals: np.ndarray, fn) -> np.ndarray:
     return out
 
 
-def pairwise_return_correlation(bars: DataFrame, min_days: int = 30) -> DataFrame:
+def pairwise_return_correlation(bars: DataFrame, min_days: int = 30, tile_series: int = 500) -> DataFrame:
     """Every pair of series ``a < b`` (by venue, then symbol) with at least
     ``min_days`` common dates of daily returns: ``n_days`` and the Pearson
     correlation of the two return series (NULL if either side is constant)."""
     ret = daily_returns(bars).withColumn("_month", F.trunc("day", "month"))
+    n_series = ret.select("venue", "symbol").distinct().count()
+    tiles = max(1, -(-n_series // tile_series))
+    ret = ret.withColumn("_tile", F.pmod(F.xxhash64("venue", "symbol"), F.lit(tiles)))
+    # Each row goes to every tile pair (I <= J) its tile belongs to.
+    others = F.sequence(F.lit(0), F.lit(tiles - 1))
+    ret = ret.withColumn("_other", F.explode(others))
+    ret = ret.withColumn("_ti", F.least("_tile", "_other")).withColumn("_tj", F.greatest("_tile", "_other"))
     ship_package_code()
-    parts = ret.groupBy("_month").applyInPandas(_month_pairs, _PAIR_SCHEMA)
+    parts = ret.groupBy("_month", "_ti", "_tj").applyInPandas(_month_pairs, _PAIR_SCHEMA)
     pair = ["venue_a", "symbol_a", "venue_b", "symbol_b"]
     tot = parts.groupBy(*pair).agg(
         F.sum("n").alias("n_days"),

@@ -18,3 +18,14 @@ def test_job_matches_expected_sql(spark, name, dataset):
     actual = spark_rows(getattr(jobs, name)(spark, data_dir))
     expected = duckdb_rows(data_dir, SQL[name])
     assert_same_rows(actual, expected)
+
+
+def test_pair_tiles_do_not_change_correlations(spark):
+    from candela.operators.correlation import pairwise_return_correlation
+    from candela.plans.clean import clean_bars
+    from candela.sources.tables import read_minute_bars
+
+    bars = clean_bars(read_minute_bars(spark, os.path.join(data_root(), "sf0.01")))
+    one = spark_rows(pairwise_return_correlation(bars, tile_series=1000))
+    many = spark_rows(pairwise_return_correlation(bars, tile_series=4))
+    assert_same_rows(many, one, rtol=1e-12)
