@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions.time import ntz_literal
+from candela.functions.validity import strict_valid
 from candela.plans.clean import clean_bars
 from candela.plans.refresh import read_indicator_table, refresh_series
 from candela.schema import SERIES_KEYS
@@ -75,7 +76,8 @@ def incremental_indicator_update(
         lo = bounds[k - 1] if k > 0 else None
         arrived = raw.filter(F.col("received_at") < ntz_literal(bounds[k]))
         new = arrived if lo is None else arrived.filter(F.col("received_at") >= ntz_literal(lo))
-        touched = new.select(*SERIES_KEYS).distinct()
+        # Rows failing the strict rule never reach clean bars, so they change nothing.
+        touched = new.filter(strict_valid()).select(*SERIES_KEYS).distinct()
         refresh_series(clean_bars(arrived), touched, table_dir)
         _commit(spark, commit_dir, k)
         ran += 1
