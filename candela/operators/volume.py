@@ -96,12 +96,16 @@ def volume_price_correlation(bars: DataFrame, keys=SERIES_KEYS, k: float = 3.0)
     """Per series: correlation of volume and close over the rows inside the volume bounds.
 
     One row per series of ``bars``; NULL when fewer than two rows remain or
-    either column is constant.
+    either column is constant. Rows outside the bounds are masked to NULL
+    rather than filtered, so one grouped aggregate yields every series.
     """
-    kept = filter_volume_outliers(bars, keys, k)
-    corr = kept.groupBy(*keys).agg(_safe_corr("volume", "close").alias("correlation"))
-    series = bars.select(*keys).distinct()
-    return series.join(corr, list(keys), "left")
+    flagged = bars.join(_bounds(bars, keys, k), list(keys)).withColumn("_in", _inside())
+    masked = flagged.select(
+        *keys,
+        F.when(F.col("_in"), F.col("volume")).alias("_x"),
+        F.when(F.col("_in"), F.col("close")).alias("_y"),
+    )
+    return masked.groupBy(*keys).agg(_safe_corr("_x", "_y").alias("correlation"))
 
 
 def _safe_corr(x: str, y: str) -> F.Column:
