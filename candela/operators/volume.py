@@ -62,11 +62,10 @@ def volume_bounds(bars: DataFrame, keys=SERIES_KEYS, k: float = 3.0) -> DataFram
     Bounds are NULL when sd is NULL; with sd NULL or 0 every row counts as
     inside. A count of 0 is reported, never raised.
     """
-    stats = _bounds(bars, keys, k)
-    flagged = bars.join(stats, list(keys)).withColumn("_in", _inside())
-    counts = flagged.groupBy(*keys).agg(F.count_if(F.col("_in")).alias("n_inside"))
-    return stats.join(counts, list(keys)).select(
-        *keys, F.col("_lower").alias("lower"), F.col("_upper").alias("upper"), "n_inside"
+    flagged = bars.join(_bounds(bars, keys, k), list(keys)).withColumn("_in", _inside())
+    # The bounds are constant within a series, so max() just carries them.
+    return flagged.groupBy(*keys).agg(
+        F.max("_lower").alias("lower"), F.max("_upper").alias("upper"), F.count_if(F.col("_in")).alias("n_inside")
     )
 
 
