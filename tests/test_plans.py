@@ -31,3 +31,9 @@ def test_strict_filter_reaches_the_scan(spark):
     plan = _plan(jobs.valid_bars_strict(spark, os.path.join(data_root(), "sf0.001")))
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert pushed and "GreaterThan(open,0.0)" in pushed[0]
+
+
+def test_hot_series_filter_reaches_the_scan(spark):
+    plan = _plan(jobs.hot_series_indicators(spark, os.path.join(data_root(), "sf0.001")))
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert pushed and all("EqualTo(venue,XHUB)" in p and "EqualTo(symbol,KVA-USD)" in p for p in pushed)
