@@ -104,9 +104,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_pct: int = 5)
     # Few documents hold candidates: only their texts travel, if any do.
     near = docs.select("doc_id", "text", text_key.alias("text_key"))
     near = near.join(broadcast_if_small(places.select("text_key")), "text_key", "left_semi").distinct()
-    rows = near.join(places, "text_key").withColumn("own", words_of(lowered(F.col("text"))))
-    hits = F.filter("places", lambda p: F.slice("own", p["start"] + 1, p["length"]) == p["words"])
-    rows = rows.withColumn("hits", hits)
+    # The outer function binds the words, which are else cut anew for every place.
+    own = F.array(words_of(lowered(F.col("text"))))
+    hits = F.transform(own, lambda w: F.filter("places", lambda p: F.slice(w, p["start"] + 1, p["length"]) == p["words"]))
+    rows = near.join(places, "text_key").withColumn("hits", hits[0])
     covered = F.aggregate(
         "hits",
         F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
