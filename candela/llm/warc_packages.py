@@ -223,5 +223,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
     payload. An empty list of packages gives no rows.
     """
     runs = packages.select("path").mapInArrow(_locate, "path string, start long, end long, lengths array<long>")
+    runs = stage(packages.sparkSession, runs, run_folder(packages.sparkSession, "package_runs"))
     kinds = "record_id string, url string, record_type string, refers_to string, payload_digest string, payload_bytes long"
-    return runs.repartition("path", "start").mapInArrow(_fetch, f"{kinds}, payload binary")
+    # A run is a small row that stands for megabytes, so tasks are set by number, not by size.
+    return runs.repartition(max(1, runs.count()), "path", "start").mapInArrow(_fetch, f"{kinds}, payload binary")
