@@ -13,10 +13,10 @@ def epoch() -> Column:
     """The Unix epoch as a ``TIMESTAMP_NTZ`` literal."""
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
-# Epoch seconds outside this range cannot be represented as a timestamp
-# (years 0001-9999); they are treated like non-finite values.
-_MIN_EPOCH_S = -62135596800.0
-_MAX_EPOCH_S = 253402300799.0
+# A timestamp counts microseconds in 64 bits; epoch seconds outside this range
+# don't fit and are treated like non-finite values.
+_MIN_EPOCH_S = -9223372036854.0
+_MAX_EPOCH_S = 9223372036854.0
 
 
 def epoch_to_ts(epoch_s: Column) -> Column:

@@ -70,10 +70,16 @@ def volume_bounds(bars: DataFrame, keys=SERIES_KEYS, k: float = 3.0) -> DataFram
 
 
 def _bounds(bars: DataFrame, keys, k: float) -> DataFrame:
-    s = bars.groupBy(*keys).agg(F.avg("volume").alias("_mean"), F.stddev_samp("volume").alias("_sd"))
+    s = bars.groupBy(*keys).agg(
+        F.avg("volume").alias("_mean"),
+        F.stddev_samp("volume").alias("_sd"),
+        # Merged partial sums can leave a constant column a tiny spread, so sd = 0 does not show one.
+        (F.min("volume") == F.max("volume")).alias("_flat"),
+    )
     return s.select(
         *keys,
         "_sd",
+        "_flat",
         F.when(F.col("_sd").isNotNull(), F.greatest(F.lit(0.0), F.col("_mean") - F.lit(k) * F.col("_sd"))).alias(
             "_lower"
         ),
@@ -83,7 +89,7 @@ def _bounds(bars: DataFrame, keys, k: float) -> DataFrame:
 
 def _inside():
     bounded = (F.col("volume") >= F.col("_lower")) & (F.col("volume") <= F.col("_upper"))
-    return F.coalesce(F.col("_sd").isNull() | (F.col("_sd") == 0) | bounded, F.lit(False))
+    return F.coalesce(F.col("_sd").isNull() | F.col("_flat") | bounded, F.lit(False))
 
 
 def filter_volume_outliers(bars: DataFrame, keys=SERIES_KEYS, k: float = 3.0) -> DataFrame:
@@ -110,5 +116,5 @@ def volume_price_correlation(bars: DataFrame, keys=SERIES_KEYS, k: float = 3.0)
 def _safe_corr(x: str, y: str) -> F.Column:
     """Pearson correlation, NULL (never an ANSI error) when a side is constant or short."""
     sx, sy = F.stddev_samp(x), F.stddev_samp(y)
-    defined = (sx > 0) & (sy > 0)
+    defined = (sx > 0) & (sy > 0) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(F.covar_samp(x, y), sx * sy))))

@@ -5,8 +5,10 @@ Rows of the raw bar table are consumed in increments of arrival time
 indicators of all rows received so far: the series that received rows are
 recomputed (cleaning included, since a series' outlier statistics can change)
 and their partitions replaced, then the increment is committed by writing a
-marker. A restart resumes after the last committed increment; an increment
-that was cut short is simply redone, which rewrites the same partitions.
+marker named after the latest arrival it holds. The next run continues from that
+arrival, inclusively, so rows that arrive later within the same period are not
+missed; an increment that was cut short is simply redone, which rewrites the
+same partitions.
 """
 
 import datetime as dt
@@ -15,42 +17,40 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.functions.time import ntz_literal
+from candela.functions.time import ntz_literal, ts_seconds
 from candela.functions.validity import strict_valid
 from candela.plans.clean import clean_bars
 from candela.plans.refresh import read_indicator_table, refresh_series
 from candela.schema import SERIES_KEYS
 
 
-def _committed(spark: SparkSession, commit_dir: str) -> int:
-    """Number of the last committed increment, -1 if none."""
+EPOCH = dt.datetime(1970, 1, 1)
+MICROSECOND = dt.timedelta(microseconds=1)
+
+
+def _committed(spark: SparkSession, commit_dir: str) -> dt.datetime | None:
+    """The latest arrival in a committed increment, None if there is none."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(commit_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return -1
+        return None
     done = [int(s.getPath().getName()) for s in fs.listStatus(path) if s.getPath().getName().isdigit()]
-    return max(done, default=-1)
+    return EPOCH + max(done) * MICROSECOND if done else None
 
 
-def _commit(spark: SparkSession, commit_dir: str, k: int) -> None:
+def _commit(spark: SparkSession, commit_dir: str, latest: dt.datetime) -> None:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(os.path.join(commit_dir, str(k)))
+    path = jvm.org.apache.hadoop.fs.Path(os.path.join(commit_dir, str((latest - EPOCH) // MICROSECOND)))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.create(path, True).close()
 
 
-def increment_bounds(raw: DataFrame, step: dt.timedelta) -> list:
-    """Arrival-time upper bounds of the increments covering ``raw``."""
-    lo, hi = raw.agg(F.min("received_at"), F.max("received_at")).first()
-    if lo is None:
-        return []
-    bounds, b = [], lo
-    while True:
-        b = b + step
-        bounds.append(b)
-        if b > hi:
-            return bounds
+def latest_arrivals(pending: DataFrame, step: dt.timedelta) -> list[dt.datetime]:
+    """The latest arrival in each period of length ``step`` that received rows, in order."""
+    period = F.floor(ts_seconds(F.col("received_at")) / F.lit(step.total_seconds()))
+    rows = pending.groupBy(period.alias("period")).agg(F.max("received_at").alias("latest")).collect()
+    return sorted(r["latest"] for r in rows if r["latest"] is not None)
 
 
 def incremental_indicator_update(
@@ -67,18 +67,14 @@ def incremental_indicator_update(
     """
     table_dir = os.path.join(state_dir, "table")
     commit_dir = os.path.join(state_dir, "commits")
-    bounds = increment_bounds(raw, step)
     done = _committed(spark, commit_dir)
-    ran = 0
-    for k in range(done + 1, len(bounds)):
-        if stop_after is not None and ran >= stop_after:
-            break
-        lo = bounds[k - 1] if k > 0 else None
-        arrived = raw.filter(F.col("received_at") < ntz_literal(bounds[k]))
-        new = arrived if lo is None else arrived.filter(F.col("received_at") >= ntz_literal(lo))
+    pending = raw if done is None else raw.filter(F.col("received_at") >= ntz_literal(done))
+    for latest in latest_arrivals(pending, step)[:stop_after]:
+        arrived = raw.filter(F.col("received_at") <= ntz_literal(latest))
+        new = arrived if done is None else arrived.filter(F.col("received_at") >= ntz_literal(done))
         # Rows failing the strict rule never reach clean bars, so they change nothing.
         touched = new.filter(strict_valid()).select(*SERIES_KEYS).distinct()
         refresh_series(clean_bars(arrived), touched, table_dir)
-        _commit(spark, commit_dir, k)
-        ran += 1
+        _commit(spark, commit_dir, latest)
+        done = latest
     return read_indicator_table(spark, table_dir)

@@ -65,5 +65,7 @@ def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """
     import hashlib
 
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    # Only a plain path depends on the working directory; a storage URL is taken as given.
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return os.path.join(shared_root(spark), "candela", job, tag)

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from candela.functions.time import epoch_to_ts
 from candela.operators import cleaning, stats, volume
 from candela.operators.quantiles import lower_median
 from candela.plans.clean import clean_bars, enrich
@@ -171,3 +172,16 @@ def test_event_time_zone_and_labels(spark):
     assert tokyo["ts"] == dt.datetime(2024, 1, 1, 9, 0)
     labelled = cleaning.with_calendar_labels(cleaning.with_calendar(cleaning.with_event_time(raw))).first()
     assert (labelled["month_name"], labelled["day_name"]) == ("January", "Monday")
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_constant_volume_is_inside_its_bounds(spark, parts):
+    bars = bars_from_closes(spark, [5.1] * 1000, volumes=[0.1] * 1000).repartition(parts)
+    assert volume.volume_bounds(bars).first()["n_inside"] == 1000
+    assert volume.filter_volume_outliers(bars).count() == 1000
+    assert volume.volume_price_correlation(bars).first()["correlation"] is None
+
+
+def test_time_in_milliseconds_keeps_its_bar(spark):
+    times = spark.createDataFrame([(1.6e9,), (1.6e12,), (float("nan"),)], "epoch_s double")
+    assert times.select(epoch_to_ts(F.col("epoch_s")).alias("ts")).filter("ts is not null").count() == 2

@@ -17,7 +17,7 @@ from candela.schema import RAW_SCHEMA
 from candela.streaming import bars as sb
 from candela.streaming import indicators as si
 from candela.streaming import rollup as sr
-from candela.functions.time import ntz_literal
+from candela.functions.time import ntz_literal, ts_seconds
 from candela.streaming.rollup import counted_bars
 
 
@@ -113,6 +113,16 @@ def test_incremental_update_resumes_after_a_stop(spark, tmp_path):
     assert _same(out, expect.select(*out.columns))
 
 
+def test_incremental_update_takes_rows_that_arrive_later_in_the_same_period(spark, tmp_path):
+    raw = _feed(spark)
+    state = _fresh(tmp_path)
+    half = raw.agg(F.percentile_approx(ts_seconds(F.col("received_at")), 0.5)).first()[0]
+    early = raw.filter(ts_seconds(F.col("received_at")) <= half)
+    incremental.incremental_indicator_update(spark, early, state)
+    out = incremental.incremental_indicator_update(spark, raw, state)
+    assert _same(out, with_indicators(clean_bars(raw)).select(*out.columns))
+
+
 def test_ingest_rerun_replaces(spark, tmp_path):
     # made-up export lines, including broken ones
     lines = spark.createDataFrame(
