@@ -1,10 +1,10 @@
 """Validation, event time, features and outlier filters for raw bars.
 
 Per-series statistics are computed with a grouped aggregate (partial
-aggregation on the map side, so one huge series never lands in one task) and
-joined back on the series keys. The statistics side has one row per series;
-adaptive execution broadcasts it when its measured size is under the
-broadcast threshold and falls back to a shuffle join otherwise.
+aggregation on the map side, so one huge series never lands in one task),
+written to the shared folder and joined back on the series keys. As Spark knows
+the size of the written table before it plans, it broadcasts the statistics
+without shuffling the bars, unless there are too many series for that.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,9 @@ from candela.functions.features import feature_columns
 from candela.functions.labels import MONTH_NAMES, WEEKDAY_NAMES, label
 from candela.functions.time import calendar_parts, epoch_to_ts
 from candela.functions.validity import invalid_reason, positive_values, strict_valid
+from candela.operators.joins import join_series
 from candela.schema import BAR_VALUES, SERIES_KEYS
+from candela.storage import run_folder, stage
 
 
 def valid_bars(raw: DataFrame) -> DataFrame:
@@ -107,13 +109,14 @@ def filter_price_outliers(
     stats = bars.groupBy(*keys).agg(
         F.avg("close").alias("_m"), F.stddev_samp("close").alias("_s"), F.max("close").alias("_mx")
     )
+    stats = stage(bars.sparkSession, stats, run_folder(bars.sparkSession, "price_statistics"))
     keep = (
         F.col("_s").isNull()
         | (F.col("_s") == 0)
         | (F.col("close") >= F.col("_m") - F.lit(k) * F.col("_s"))
         | (F.col("close") >= F.lit(near_max) * F.col("_mx"))
     )
-    return bars.join(stats, list(keys)).filter(keep).select(*bars.columns)
+    return join_series(bars, stats, keys).filter(keep).select(*bars.columns)
 
 
 def dedupe_bars(raw: DataFrame, keys=SERIES_KEYS) -> DataFrame:

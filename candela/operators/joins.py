@@ -1,4 +1,4 @@
-"""Joins of bars with small dimension tables (instrument and venue lists)."""
+"""Joins of bars with small tables: per-series figures, instrument and venue lists."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,3 +15,14 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = DIMENSION_BROADCAST_MAX_R
     however the table grows.
     """
     return F.broadcast(dim) if dim.count() <= max_rows else dim
+
+
+def join_series(rows: DataFrame, figures: DataFrame, keys) -> DataFrame:
+    """Add each series' ``figures`` to its rows.
+
+    Without keys all rows are one series, whose single row of figures becomes
+    constants.
+    """
+    if keys:
+        return rows.join(figures, list(keys))
+    return rows.withColumns({c: F.lit(v) for c, v in figures.first().asDict().items()})

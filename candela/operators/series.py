@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.time import epoch, ts_seconds
+from candela.operators.joins import join_series
 from candela.schema import SERIES_KEYS, SERIES_ORDER
 
 DEFAULT_BLOCK_ROWS = 50_000
@@ -124,7 +125,7 @@ def blocked_rows(
     if min_position is not None:
         # Joined before the shuffle (one row per series); the column rides
         # along so the final filter needs no second join.
-        pieces = pieces.join(min_position, list(lay.keys)).filter((F.col("_block") + 1) * B - 1 >= F.col("_min_pos"))
+        pieces = join_series(pieces, min_position, lay.keys).filter((F.col("_block") + 1) * B - 1 >= F.col("_min_pos"))
     lo = F.greatest(F.col("_start"), F.col("_block") * B - H)
     hi = F.least(F.col("_start") + F.col("_copies") - 1, (F.col("_block") + 1) * B - 1)
     pieces = pieces.withColumn("_lo", lo).withColumn("_hi", hi).drop("_start", "_copies")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.functions.labels import WEEKDAY_NAMES, label
+from candela.operators.joins import join_series
 from candela.operators.quantiles import lower_median
 from candela.schema import SERIES_KEYS
 
@@ -62,7 +63,7 @@ def volume_bounds(bars: DataFrame, keys=SERIES_KEYS, k: float = 3.0) -> DataFram
     Bounds are NULL when sd is NULL; with sd NULL or 0 every row counts as
     inside. A count of 0 is reported, never raised.
     """
-    flagged = bars.join(_bounds(bars, keys, k), list(keys)).withColumn("_in", _inside())
+    flagged = join_series(bars, _bounds(bars, keys, k), keys).withColumn("_in", _inside())
     # The bounds are constant within a series, so max() just carries them.
     return flagged.groupBy(*keys).agg(
         F.max("_lower").alias("lower"), F.max("_upper").alias("upper"), F.count_if(F.col("_in")).alias("n_inside")
@@ -94,7 +95,7 @@ def _inside():
 
 def filter_volume_outliers(bars: DataFrame, keys=SERIES_KEYS, k: float = 3.0) -> DataFrame:
     """Keep rows whose volume is inside the series' k-sigma bounds (inclusive)."""
-    return bars.join(_bounds(bars, keys, k), list(keys)).filter(_inside()).select(*bars.columns)
+    return join_series(bars, _bounds(bars, keys, k), keys).filter(_inside()).select(*bars.columns)
 
 
 def volume_price_correlation(bars: DataFrame, keys=SERIES_KEYS, k: float = 3.0) -> DataFrame:
@@ -104,7 +105,7 @@ def volume_price_correlation(bars: DataFrame, keys=SERIES_KEYS, k: float = 3.0)
     either column is constant. Rows outside the bounds are masked to NULL
     rather than filtered, so one grouped aggregate yields every series.
     """
-    flagged = bars.join(_bounds(bars, keys, k), list(keys)).withColumn("_in", _inside())
+    flagged = join_series(bars, _bounds(bars, keys, k), keys).withColumn("_in", _inside())
     masked = flagged.select(
         *keys,
         F.when(F.col("_in"), F.col("volume")).alias("_x"),

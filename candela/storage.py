@@ -1,9 +1,9 @@
 """Where jobs keep the datasets and staging tables they write.
 
 Jobs write under the shared folder that the cluster names in
-``spark.checkpoint.dir`` (or a folder given by the caller). Only when that
-setting is absent -- a local session, as in tests -- is a fresh local folder
-made and registered as the checkpoint folder.
+``spark.checkpoint.dir`` (or a folder given by the caller). Only a local session
+may leave it unset, as in tests: a fresh local folder is then made and registered
+as the checkpoint folder.
 """
 
 import os
@@ -26,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     key = id(sc)
     if key not in _LOCAL_FALLBACK:
         _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="candela-")

@@ -1,22 +1,67 @@
-"""Streaming hourly OHLCV bars with a lateness allowance."""
+"""Streaming hourly OHLCV bars with a lateness allowance.
+
+Each micro-batch logs what it adds to every hour, and hours are put together when
+the table is read. An hour is complete once something arrived after its allowance;
+the clock is the time of arrival, so a bar stamped with a wrong time can't close
+the hours of others. The stream itself keeps no state.
+"""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.functions.time import epoch, epoch_to_ts, truncate_ts
+from candela.functions.time import epoch_to_ts, ntz_literal, truncate_ts
 from candela.operators.cleaning import valid_bars_strict
 from candela.schema import SERIES_KEYS, SERIES_ORDER
-from candela.streaming.common import event_instant, read_bar_stream, run
+from candela.streaming.common import read_bar_stream, run
 
 HOURLY_COLUMNS = (*SERIES_KEYS, "hour_start", "open", "high", "low", "close", "volume", "n_bars")
 
 
+def _deadline(hour_start: F.Column, allowance_hours: int) -> F.Column:
+    return F.timestamp_add("SECOND", F.lit(3600 * (1 + allowance_hours)), hour_start)
+
+
 def counted_bars(raw: DataFrame, allowance_hours: int = 2) -> DataFrame:
     """Valid bars received at most ``allowance_hours`` after the end of their UTC hour."""
     valid = valid_bars_strict(raw).withColumn("ts", epoch_to_ts(F.col("epoch_s")))
     hour_start = truncate_ts(F.col("ts"), 3600)
-    deadline = F.timestamp_add("SECOND", F.lit(3600 * (1 + allowance_hours)), hour_start)
-    return valid.filter(F.col("received_at") <= deadline)
+    return valid.filter(F.col("received_at") <= _deadline(hour_start, allowance_hours))
+
+
+def _log_batch(sink_dir: str, allowance_hours: int):
+    def log(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch overwrites its own folders.
+        order = F.struct(*SERIES_ORDER)
+        hours = counted_bars(batch, allowance_hours).groupBy(*SERIES_KEYS, truncate_ts(F.col("ts"), 3600).alias("hour_start")).agg(
+            F.min(order).alias("first"),
+            F.max(order).alias("last"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.sum("volume").alias("volume"),
+            F.count(F.lit(1)).alias("n_bars"),
+        )
+        hours.write.mode("overwrite").parquet(os.path.join(sink_dir, "hours", f"batch_id={batch_id}"))
+        newest = batch.agg(F.max("received_at").alias("newest"))
+        newest.write.mode("overwrite").parquet(os.path.join(sink_dir, "arrivals", f"batch_id={batch_id}"))
+
+    return log
+
+
+def read_hours(spark: SparkSession, sink_dir: str, allowance_hours: int = 2) -> DataFrame:
+    """Hourly bars of all hours whose lateness allowance has passed."""
+    newest = spark.read.parquet(os.path.join(sink_dir, "arrivals")).agg(F.max("newest")).first()[0]
+    hours = spark.read.parquet(os.path.join(sink_dir, "hours"))
+    done = F.lit(False) if newest is None else _deadline(F.col("hour_start"), allowance_hours) < ntz_literal(newest)
+    return hours.filter(done).groupBy(*SERIES_KEYS, "hour_start").agg(
+        F.min("first")["open"].alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max("last")["close"].alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("n_bars").alias("n_bars"),
+    ).select(*HOURLY_COLUMNS)
 
 
 def stream_hourly_rollup(
@@ -26,48 +71,17 @@ def stream_hourly_rollup(
     checkpoint_dir: str,
     allowance_hours: int = 2,
     available_now: bool = True,
-    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Hourly bars per series, each emitted once its lateness allowance has passed.
-
-    A bar counts if it arrives within ``allowance_hours`` after its hour ends
-    (an explicit per-row rule, so the result does not depend on how arrivals
-    are batched). The event-time watermark trails the newest bar time by the
-    allowance; since files arrive in order of receipt and no bar is stamped
-    later than its arrival, no counted bar is behind the watermark, and an
-    hour's state is emitted and dropped once the watermark passes its end.
-    Returns the emitted hours read back.
+    """Hourly bars per series, each shown once its lateness allowance has passed.
+
+    A bar counts if it arrives within ``allowance_hours`` after its hour ends, a
+    rule per row, so the result does not depend on how arrivals are batched.
+    Returns :func:`read_hours` of what has been logged under ``sink_dir``.
     """
-    bars = counted_bars(read_bar_stream(spark, source_dir), allowance_hours).withColumn("_evt", event_instant("ts"))
-    order = F.struct(*SERIES_ORDER)
-    delay = f"{allowance_hours * 3600 + 60} seconds"
-    hourly = (
-        bars.withWatermark("_evt", delay)
-        .groupBy(*SERIES_KEYS, F.window("_evt", "1 hour").alias("_w"))
-        .agg(
-            F.min(order).alias("_first"),
-            F.max(order).alias("_last"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.sum("volume").alias("volume"),
-            F.count(F.lit(1)).alias("n_bars"),
-        )
-    )
-    out = hourly.select(
-        *SERIES_KEYS,
-        F.timestamp_add("SECOND", F.unix_seconds(F.col("_w.start")), epoch()).alias("hour_start"),
-        F.col("_first.open").alias("open"),
-        "high",
-        "low",
-        F.col("_last.close").alias("close"),
-        "volume",
-        "n_bars",
-    )
     writer = (
-        out.writeStream.format("parquet")
-        .option("path", sink_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
+        read_bar_stream(spark, source_dir)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(_log_batch(sink_dir, allowance_hours))
     )
-    run(writer, available_now, spark, state_partitions)
-    return spark.read.parquet(sink_dir).select(*HOURLY_COLUMNS)
+    run(writer, available_now)
+    return read_hours(spark, sink_dir, allowance_hours)

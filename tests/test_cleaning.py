@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candela.functions.time import epoch_to_ts
 from candela.operators import cleaning, stats, volume
+from candela.operators.indicators import with_indicators
 from candela.operators.quantiles import lower_median
 from candela.plans.clean import clean_bars, enrich
 from candela.sources.csv_lines import csv_rejected_lines, read_bars_csv
@@ -185,3 +186,14 @@ def test_constant_volume_is_inside_its_bounds(spark, parts):
 def test_time_in_milliseconds_keeps_its_bar(spark):
     times = spark.createDataFrame([(1.6e9,), (1.6e12,), (float("nan"),)], "epoch_s double")
     assert times.select(epoch_to_ts(F.col("epoch_s")).alias("ts")).filter("ts is not null").count() == 2
+
+
+def test_one_series_without_venue_and_symbol(spark):
+    raw = spark.createDataFrame(
+        [(1.7e9 + 60 * i, *[100.0] * 4, 1.0) for i in range(99)] + [(1.8e9, *[1.0] * 4, 1.0)],
+        "epoch_s double, open double, high double, low double, close double, volume double",
+    )
+    bars = clean_bars(raw, keys=())
+    assert bars.count() == 99 and bars.columns[0] == "ts"
+    assert with_indicators(bars, keys=(), tail=5).count() == 5
+    assert volume.volume_bounds(bars, keys=()).first()["n_inside"] == 99

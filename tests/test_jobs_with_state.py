@@ -80,6 +80,9 @@ def test_stream_clean_and_upsert_survive_a_restart(spark, tmp_path):
 def test_stream_snapshot_and_hourly(spark, tmp_path):
     raw = _feed(spark)
     landing = _fresh(tmp_path)
+    # made-up bar stamped years ahead, which must not close the hours of others
+    ahead = spark.createDataFrame([("W", "AAA", 1.9e9, *[1.0] * 5, dt.datetime(2024, 5, 1, 10))], RAW_SCHEMA)
+    ahead.coalesce(1).write.parquet(landing)
     _land(spark, raw, landing, 3)
     # made-up marker bar far later, so that every real hour closes
     marker = spark.createDataFrame(

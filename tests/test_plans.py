@@ -37,3 +37,13 @@ def test_hot_series_filter_reaches_the_scan(spark):
     plan = _plan(jobs.hot_series_indicators(spark, os.path.join(data_root(), "sf0.001")))
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert pushed and all("EqualTo(venue,XHUB)" in p and "EqualTo(symbol,KVA-USD)" in p for p in pushed)
+
+
+def test_cleaning_does_not_shuffle_the_bars(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(key, "64k")
+    try:
+        plan = _plan(jobs.clean_bars(spark, os.path.join(data_root(), "sf0.01")))
+    finally:
+        spark.conf.unset(key)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

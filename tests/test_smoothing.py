@@ -5,10 +5,24 @@ import random
 import numpy as np
 import pytest
 
-from candela.operators.smoothing import ema, ema_macd, wilder, wilder_rsi
+from candela.operators.smoothing import ema_macd, wilder_rsi
 from tests.helpers import bars_from_closes
 
 
+def ema(values, alpha):
+    out = [values[0]]
+    for x in values[1:]:
+        out.append(alpha * x + (1 - alpha) * out[-1])
+    return np.array(out)
+
+
+def wilder(values, n):
+    out = [np.nan] * n + [np.mean(values[1 : n + 1])]
+    for x in values[n + 1 :]:
+        out.append((out[-1] * (n - 1) + x) / n)
+    return np.array(out)
+
+
 def _closes(n, seed=11):
     rnd = random.Random(seed)
     p, out = 100.0, []
@@ -47,3 +61,22 @@ def test_wilder_blocks_match_recursion(spark):
 def test_wilder_is_100_without_losses(spark):
     got = wilder_rsi(bars_from_closes(spark, [100 + i for i in range(30)])).orderBy("ts").collect()
     assert [r["rsi_wilder_14"] for r in got[14:]] == [100.0] * 16
+
+
+def test_long_flat_stretch_over_a_block_edge_keeps_the_averages(spark):
+    closes = _closes(500, seed=3)
+    closes = closes + [closes[-1]] * 1200 + _closes(100, seed=4)
+    ch = np.diff(np.array(closes), prepend=closes[0])
+    ag, al = wilder(np.maximum(ch, 0.0), 14), wilder(np.maximum(-ch, 0.0), 14)
+    got = wilder_rsi(bars_from_closes(spark, closes), block_rows=600).orderBy("ts").collect()
+    assert len(got) == len(closes)
+    assert [r["rsi_wilder_14"] for r in got[14:]] == pytest.approx(list(100 - 100 / (1 + ag / al))[14:], rel=1e-9)
+
+
+def test_block_sizes_do_not_matter_without_keys(spark):
+    closes = _closes(120, seed=8)
+    bars = bars_from_closes(spark, closes).drop("venue", "symbol")
+    for size in (1, 60, 500):
+        got = ema_macd(bars, keys=(), block_rows=size).orderBy("ts").collect()
+        assert [r["ema_26"] for r in got] == pytest.approx(list(ema(closes, 2 / 27)), rel=1e-12)
+        assert wilder_rsi(bars, keys=(), block_rows=size).count() == 120
