@@ -1,7 +1,7 @@
 """Runnable jobs: one function ``(spark, data_dir) -> DataFrame`` per analysis.
 
 ``data_dir`` is the folder holding the input tables as ``<name>.parquet``
-(``minute_bars``, ``bar_csv_lines``, ``instruments``, ``venues``). Jobs that
+(``minute_bars``, ``trades``, ``quotes``, ``bar_csv_lines``, ``instruments``, ``venues``). Jobs that
 write datasets write under the session's shared checkpoint folder (see
 :mod:`candela.storage`) and return what reading their output back gives.
 """
@@ -9,7 +9,8 @@ write datasets write under the session's shared checkpoint folder (see
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.operators import cleaning, correlation, listings, quality, ranking, reports, rollups, smoothing, stats, volume
+from candela.operators import cleaning, correlation, listings, quality, ranking, reports, rollups, smoothing, stats, trades, volume
+from candela.operators import drawdown
 from candela.operators import indicators as ind
 from candela.operators.indicators import with_indicators, with_price_change
 from candela.plans import incremental, ingest, market
@@ -17,7 +18,7 @@ from candela.plans.clean import clean_bars as _clean
 from candela.plans.clean import write_quarantine
 from candela.storage import job_folder, stage
 from candela.sources import csv_lines
-from candela.sources.tables import read_csv_lines, read_instruments, read_minute_bars, read_venues
+from candela.sources.tables import read_csv_lines, read_instruments, read_minute_bars, read_quotes, read_trades, read_venues
 
 HOT_VENUE = "XHUB"
 HOT_SYMBOL = "KVA-USD"
@@ -289,6 +290,36 @@ def wilder_rsi(spark, data_dir):
     return smoothing.wilder_rsi(_bars(spark, data_dir))
 
 
+def rolling_vwap(spark, data_dir):
+    return ind.rolling_vwap(_bars(spark, data_dir))
+
+
+def indicator_gaps_report(spark, data_dir):
+    return ind.indicator_gaps_report(_bars(spark, data_dir))
+
+
+def worst_drawdown(spark, data_dir):
+    return drawdown.worst_drawdown(_bars(spark, data_dir))
+
+
+def venue_session_stats(spark, data_dir):
+    return listings.venue_session_stats(_bars(spark, data_dir), read_venues(spark, data_dir))
+
+
+# ---- trades and quotes ---------------------------------------------------------------
+
+def bars_from_trades(spark, data_dir):
+    return trades.bars_from_trades(read_trades(spark, data_dir))
+
+
+def reconcile_bars_with_trades(spark, data_dir):
+    return trades.reconcile_bars_with_trades(_raw(spark, data_dir), read_trades(spark, data_dir))
+
+
+def liquidity_indicators(spark, data_dir):
+    return trades.liquidity_indicators(read_trades(spark, data_dir), read_quotes(spark, data_dir))
+
+
 # ---- CSV exports -------------------------------------------------------------------
 
 def read_bars_csv(spark, data_dir):

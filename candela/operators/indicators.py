@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candela.functions.time import ts_seconds
 from candela.operators import series as S
 from candela.schema import SERIES_KEYS, SERIES_ORDER
 
@@ -229,3 +230,43 @@ def with_rsi(bars, periods=(14, 30), keys=SERIES_KEYS, block_rows=S.DEFAULT_BLOC
     """``rsi_n`` from simple means of gains and losses over ``last(n)``; 100 without losses."""
     p = IndicatorParams(sma_periods=(1,), rsi_periods=tuple(periods))
     return _subset(bars, p, [f"rsi_{n}" for n in periods], keys, block_rows, bucket_seconds, max(periods))
+
+
+def rolling_vwap(bars: DataFrame, periods: tuple = DEFAULT_PARAMS.sma_periods, keys=SERIES_KEYS, **kw) -> DataFrame:
+    """Volume-weighted mean close ``vwap_n`` over the last ``n`` rows, fewer at a series' start."""
+
+    def passes(rows, k):
+        turnover = F.col("close") * F.col("volume")
+        return rows.withColumns(
+            {f"vwap_{n}": F.sum(turnover).over(S.last_rows(k, n)) / F.sum("volume").over(S.last_rows(k, n)) for n in periods}
+        )
+
+    names = [f"vwap_{n}" for n in periods]
+    out = blocked_apply(bars.select(*keys, *SERIES_ORDER), passes, max(periods) - 1, names, keys, **kw)
+    return out.select(*keys, "ts", "close", "volume", *names)
+
+
+def indicator_gaps_report(
+    bars: DataFrame, params: IndicatorParams = DEFAULT_PARAMS, gap_seconds: int = 3600, keys=SERIES_KEYS, **kw
+) -> DataFrame:
+    """Per series, how many values of each indicator rest on bars from both sides of a time gap.
+
+    ``gap_sma_n`` also holds for the other figures over ``n`` rows. The MACD signal
+    and the RSI reach further back than their periods.
+    """
+    spans = {f"gap_sma_{n}": n for n in params.sma_periods}
+    spans["gap_macd_signal"] = params.macd_slow + params.macd_signal - 1
+    spans |= {f"gap_rsi_{n}": n + 1 for n in params.rsi_periods}
+    reach = max(spans.values()) - 1
+
+    def passes(rows, k):
+        seconds = ts_seconds(F.col("ts"))
+        rows = rows.withColumn("_gap", seconds - F.lag(seconds).over(S.block_window(k)) > gap_seconds)
+        latest = F.max(F.when(F.col("_gap"), F.col("_pos"))).over(S.last_rows(k, reach))
+        return rows.withColumn("_since", F.col("_pos") - latest)
+
+    rows = blocked_apply(bars.select(*keys, *SERIES_ORDER), passes, reach, ["_since"], keys, **kw)
+    # A gap lies between its row and the one before, which must both be in the span.
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"), *(F.count_if(F.col("_since") <= n - 2).alias(c) for c, n in spans.items())
+    )

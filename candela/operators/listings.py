@@ -54,3 +54,24 @@ def venue_local_weekday_stats(bars: DataFrame, venues: DataFrame) -> DataFrame:
             F.avg("volume").alias("avg_volume"),
         )
     )
+
+
+def venue_session_stats(bars: DataFrame, venues: DataFrame) -> DataFrame:
+    """Per venue, local trading day and quote asset: bars, active symbols and turnover.
+
+    Days are cut in the venue's own time zone (daylight saving included). Turnover
+    in different currencies can't be added, hence the quote asset: the text after the
+    symbol's last ``-``. Bars of unknown venues are left out.
+    """
+    ven = broadcast_if_small(venues.select("venue", "time_zone"))
+    local = F.convert_timezone(F.lit("UTC"), F.col("time_zone"), F.col("ts"))
+    day = ["venue", "local_day", "quote_asset"]
+    return (
+        bars.join(ven, "venue")
+        .withColumn("local_day", F.to_date(local))
+        .groupBy("venue", "local_day", "symbol")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("close") * F.col("volume")).alias("t"))
+        .withColumn("quote_asset", F.substring_index("symbol", "-", -1))
+        .groupBy(*day)
+        .agg(F.sum("n").alias("n_bars"), F.count(F.lit(1)).alias("n_symbols"), F.sum("t").alias("turnover"))
+    )

@@ -36,3 +36,11 @@ def read_venues(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV export files stored one text line per row: file_name, line_no, line."""
     return read_table(spark, data_dir, "bar_csv_lines").select("file_name", "line_no", "line")
+
+
+def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "trades")
+
+
+def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "quotes")

@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ("minute_bars", "bar_csv_lines", "instruments", "venues")
+TABLES = ("minute_bars", "trades", "quotes", "bar_csv_lines", "instruments", "venues")
 
 
 def duckdb_rows(data_dir: str, sql: str):
