@@ -16,6 +16,7 @@ from candela.operators.indicators import with_indicators, with_price_change
 from candela.plans import incremental, ingest, market
 from candela.plans.clean import clean_bars as _clean
 from candela.plans.clean import write_quarantine
+from candela.schema import BAR_VALUES
 from candela.storage import job_folder, stage
 from candela.sources import csv_lines
 from candela.sources.tables import read_csv_lines, read_instruments, read_minute_bars, read_quotes, read_trades, read_venues
@@ -357,6 +358,14 @@ def analyze_market(spark, data_dir):
     return market.analyze_market(spark, _bars(spark, data_dir), out)
 
 
+def analyze_single_series(spark, data_dir):
+    """The hot symbol's bars of all venues as one series, without venue and symbol."""
+    raw = _raw(spark, data_dir).filter(F.col("symbol") == HOT_SYMBOL).select("epoch_s", *BAR_VALUES)
+    out = job_folder(spark, "analyze_single_series", data_dir)
+    market.analyze_market(spark, _clean(raw, keys=()), out, keys=())
+    return market.published_statistics(spark, out)
+
+
 def incremental_indicator_update(spark, data_dir):
     state = job_folder(spark, "incremental_indicator_update", data_dir)
     return incremental.incremental_indicator_update(spark, _raw(spark, data_dir), state)

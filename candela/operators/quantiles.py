@@ -19,6 +19,8 @@ agrees with the value order and the search is exact.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candela.storage import run_folder, stage
+
 _COARSE_PER_UNIT = 1024.0
 _FINE_BUCKETS = 1024
 
@@ -50,6 +52,8 @@ def value_at_rank(df: DataFrame, group: list[str], value: str, rank: Column) ->
     and ``value_at_rank``.
     """
     vals = df.select(*group, F.col(value).alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    # Every step below reads the values again, so they are computed once.
+    vals = stage(df.sparkSession, vals, run_folder(df.sparkSession, "value_at_rank"))
     sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).withColumn("_k", rank.cast("long"))
     sizes = sizes.filter((F.col("_k") >= 1) & (F.col("_k") <= F.col("n"))).select(*group, "_k")
 

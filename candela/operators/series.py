@@ -73,9 +73,9 @@ def layout(
     keys, order = tuple(keys), tuple(order)
     extra = [c for c in bars.columns if c not in keys and c not in order]
     bucket = F.floor(ts_seconds(F.col(order[0])) / F.lit(bucket_seconds))
-    # Other columns are functions of keys and order, so grouping by them as well
-    # leaves the groups unchanged.
-    tuples = bars.groupBy(*keys, *order, *extra).agg(F.count(F.lit(1)).alias("_copies"))
+    # Other columns are functions of keys and order: any row of a group has them, and
+    # Catalyst drops those that nobody reads.
+    tuples = bars.groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("_copies"), *(F.first(c).alias(c) for c in extra))
     tuples = tuples.withColumn("_bucket", bucket)
 
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

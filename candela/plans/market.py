@@ -2,8 +2,10 @@
 Parquet datasets for BI tools, and a one-row-per-series headline table."""
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candela.operators import reports, stats, volume
 from candela.sources.parquet import audit_exports, read_back, write_parquet
@@ -22,16 +24,27 @@ DATASETS = (
 )
 
 
-def analysis_tables(bars: DataFrame, latest_n: int = 1000) -> dict[str, DataFrame]:
+#: The period of each published table of statistics, None where there is one figure for all time.
+PERIODS = {
+    "yearly_stats": "year",
+    "monthly_stats": "month",
+    "daily_stats": "day_of_week",
+    "yearly_volatility": "year",
+    "volume_by_day": "day_of_week",
+    "volume_price_correlation": None,
+}
+
+
+def analysis_tables(bars: DataFrame, latest_n: int = 1000, keys=SERIES_KEYS) -> dict[str, DataFrame]:
     """The seven published tables, all derived from the same clean bars."""
     return {
-        "yearly_stats": stats.yearly_stats(bars),
-        "monthly_stats": stats.monthly_stats(bars),
-        "daily_stats": stats.weekday_stats(bars),
-        "yearly_volatility": stats.yearly_volatility(bars),
-        "volume_by_day": volume.volume_by_weekday(bars),
-        "volume_price_correlation": volume.volume_price_correlation(bars),
-        "latest_data_with_indicators": reports.latest_bars(bars, latest_n),
+        "yearly_stats": stats.yearly_stats(bars, keys),
+        "monthly_stats": stats.monthly_stats(bars, keys),
+        "daily_stats": stats.weekday_stats(bars, keys),
+        "yearly_volatility": stats.yearly_volatility(bars, keys),
+        "volume_by_day": volume.volume_by_weekday(bars, keys),
+        "volume_price_correlation": volume.volume_price_correlation(bars, keys),
+        "latest_data_with_indicators": reports.latest_bars(bars, latest_n, keys),
     }
 
 
@@ -41,7 +54,7 @@ def export_results(tables: dict[str, DataFrame], out_dir: str) -> None:
         write_parquet(df, os.path.join(out_dir, name), single_file=True)
 
 
-def analyze_market(spark: SparkSession, bars: DataFrame, out_dir: str) -> DataFrame:
+def analyze_market(spark: SparkSession, bars: DataFrame, out_dir: str, keys=SERIES_KEYS) -> DataFrame:
     """Publish the seven datasets under ``out_dir`` and return their audit.
 
     ``bars`` (clean bars) is staged once as a Parquet table under
@@ -51,11 +64,28 @@ def analyze_market(spark: SparkSession, bars: DataFrame, out_dir: str) -> DataFr
     """
     staging = os.path.join(out_dir, "_clean_bars")
     staged = stage(spark, bars, staging)
-    export_results(analysis_tables(staged), out_dir)
+    export_results(analysis_tables(staged, keys=keys), out_dir)
     remove_own_folder(spark, staging)
     return audit_exports(spark, out_dir, DATASETS)
 
 
+def published_statistics(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The statistics published for a single series as ``dataset, period, metric, value``.
+
+    Exact figures only: the approximate median volume is left out.
+    """
+    parts = []
+    for name, period in PERIODS.items():
+        table = spark.read.parquet(os.path.join(out_dir, name)).drop("median_volume")
+        metrics = [c for c in table.columns if c != period]
+        table = table.select(
+            F.lit(name).alias("dataset"), (F.col(period) if period else F.lit(0)).alias("period"),
+            *(F.col(c).cast("double").alias(c) for c in metrics),
+        )
+        parts.append(table.unpivot(["dataset", "period"], metrics, "metric", "value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def export_latest_indicators(spark: SparkSession, bars: DataFrame, out_dir: str, n: int = 1000) -> DataFrame:
     """Publish each series' newest ``n`` indicator rows as ``latest_data_with_indicators``."""
     path = os.path.join(out_dir, "latest_data_with_indicators")

@@ -51,6 +51,12 @@ def stage(spark: SparkSession, df, folder: str):
     return spark.read.parquet(folder).select(*df.columns)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there (any Hadoop file system)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder this run created itself (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
