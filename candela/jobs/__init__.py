@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import cleaning, correlation, listings, quality, ranking, reports, rollups, smoothing, stats, trades, volume
-from candela.operators import drawdown
+from candela.operators import backtest, drawdown, forecast
 from candela.operators import indicators as ind
 from candela.operators.indicators import with_indicators, with_price_change
 from candela.plans import incremental, ingest, market
@@ -303,6 +303,14 @@ def worst_drawdown(spark, data_dir):
     return drawdown.worst_drawdown(_bars(spark, data_dir))
 
 
+def backtest_rsi_rule(spark, data_dir):
+    return backtest.backtest_rsi_rule(_bars(spark, data_dir))
+
+
+def daily_volatility_forecast(spark, data_dir):
+    return forecast.daily_volatility_forecast(rollups.daily_bars(_bars(spark, data_dir)))
+
+
 def venue_session_stats(spark, data_dir):
     return listings.venue_session_stats(_bars(spark, data_dir), read_venues(spark, data_dir))
 
@@ -358,6 +366,11 @@ def analyze_market(spark, data_dir):
     return market.analyze_market(spark, _bars(spark, data_dir), out)
 
 
+def publish_instrument_exports(spark, data_dir):
+    out = job_folder(spark, "publish_instrument_exports", data_dir)
+    return market.publish_instrument_exports(spark, _bars(spark, data_dir), read_instruments(spark, data_dir), out)
+
+
 def analyze_single_series(spark, data_dir):
     """The hot symbol's bars of all venues as one series, without venue and symbol."""
     raw = _raw(spark, data_dir).filter(F.col("symbol") == HOT_SYMBOL).select("epoch_s", *BAR_VALUES)

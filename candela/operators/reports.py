@@ -1,13 +1,16 @@
 """Slices and event tables over indicator rows: latest rows, chart tables,
 MACD crossovers, Bollinger breaches and RSI zone counts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.operators import series as S
+from candela.operators.events import signal_changes
 from candela.operators.indicators import indicator_rows, with_indicators
 from candela.schema import SERIES_KEYS
 
+#: Differences of price means below this share of the price are rounding errors.
+ROUNDING = 1e-13
+
 
 def latest_bars(bars: DataFrame, n: int = 1000, keys=SERIES_KEYS, **kw) -> DataFrame:
     """Each series' newest ``n`` rows in series order, indicators computed over the whole history."""
@@ -83,31 +86,12 @@ def bollinger_breaches(indicators: DataFrame, keys=SERIES_KEYS) -> DataFrame:
 def macd_crossovers(bars: DataFrame, keys=SERIES_KEYS, **kw) -> DataFrame:
     """Rows where macd_hist changes sign against the latest earlier non-zero histogram.
 
-    The "latest earlier non-zero row" may lie any distance back, so it is
-    found in two levels: inside each block with a window, and across blocks
-    from a small per-block summary (its last non-zero sign), carried forward
-    with a window over each series' blocks.
+    A histogram within rounding error of the price is 0: means over the same flat
+    prices differ in their last digits.
     """
     keys = tuple(keys)
     rows = indicator_rows(bars, keys, **kw)
-    sign = F.when(F.col("macd_hist") != 0, F.signum("macd_hist"))
-    rows = rows.withColumn("_sign", sign)
-    in_block = S.block_window(keys).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_prev_in_block", F.last("_sign", ignorenulls=True).over(in_block))
-    summary = rows.groupBy(*keys, "_block").agg(
-        F.max(F.when(F.col("_sign").isNotNull(), F.struct("_pos", "_sign"))).alias("_last")
-    )
-    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, "_block", F.last(F.col("_last._sign"), ignorenulls=True).over(before).alias("_carry"))
-    joined = rows.join(carry, [*keys, "_block"])
-    prev = F.coalesce(F.col("_prev_in_block"), F.col("_carry"))
-    cross = F.col("_sign").isNotNull() & prev.isNotNull() & (F.col("_sign") != prev)
-    return joined.filter(cross).select(
-        *keys,
-        "ts",
-        "close",
-        "macd",
-        "macd_signal",
-        "macd_hist",
-        F.when(F.col("macd_hist") > 0, "up").otherwise("down").alias("direction"),
-    )
+    hist = F.col("macd_hist")
+    sign = F.when(F.abs(hist) > F.lit(ROUNDING) * F.col("sma_26"), F.signum(hist))
+    direction = F.when(hist > 0, "up").otherwise("down").alias("direction")
+    return signal_changes(rows, sign, keys).select(*keys, "ts", "close", "macd", "macd_signal", "macd_hist", direction)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import reports, stats, volume
-from candela.sources.parquet import audit_exports, read_back, write_parquet
-from candela.storage import remove_own_folder, stage
+from candela.operators.joins import broadcast_if_small
+from candela.sources.parquet import audit_exports, read_back, status_of, write_parquet
+from candela.storage import remove_own_folder, run_folder, stage
 from candela.schema import SERIES_KEYS
 
 # Dataset names of the published analysis, in publication order.
@@ -69,6 +70,28 @@ def analyze_market(spark: SparkSession, bars: DataFrame, out_dir: str, keys=SERI
     return audit_exports(spark, out_dir, DATASETS)
 
 
+def publish_instrument_exports(spark: SparkSession, bars: DataFrame, instruments: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the seven datasets for each listed symbol in a folder of its own, and audit them.
+
+    Writes ``out_dir/instrument=<symbol>/dataset=<name>``, one file each, replacing
+    what was in ``out_dir``. Every dataset is computed once for all symbols together.
+    Returns ``symbol, dataset, n_rows, status`` for every symbol of ``instruments``;
+    one without clean bars has seven missing datasets.
+    """
+    listed = instruments.select("symbol").distinct()
+    staged = stage(spark, bars.join(broadcast_if_small(listed), "symbol", "left_semi"), run_folder(spark, "instrument_exports"))
+    for number, (name, table) in enumerate(analysis_tables(staged).items()):
+        rows = table.withColumns({"instrument": F.col("symbol"), "dataset": F.lit(name)}).repartition("symbol")
+        writer = rows.write.mode("append" if number else "overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("instrument", "dataset").parquet(out_dir)
+
+    # One scan counts them all: every file has the symbol, whatever else it holds.
+    stored = spark.read.schema("symbol string, instrument string, dataset string").parquet(out_dir)
+    counts = stored.groupBy("symbol", "dataset").agg(F.count(F.lit(1)).alias("n_rows"))
+    wanted = listed.withColumn("dataset", F.explode(F.array(*map(F.lit, DATASETS))))
+    return wanted.join(counts, ["symbol", "dataset"], "left").withColumn("status", status_of(F.col("n_rows")))
+
+
 def published_statistics(spark: SparkSession, out_dir: str) -> DataFrame:
     """The statistics published for a single series as ``dataset, period, metric, value``.
 
