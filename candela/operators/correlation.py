@@ -2,14 +2,11 @@
 
 Daily closes and returns are one row per series and day. Instead of joining
 the return table with itself on the date -- which emits every pair of series
-on every date -- returns are grouped by calendar month and by *tile pair*:
-series are hashed into tiles of about ``tile_series`` series, and each month's
-returns of tiles ``I`` and ``J`` form one small ``days x series`` matrix per
-task (``applyInPandas``). Masked matrix products give, for every pair that
-trades together in that month, the count of common days and the sums needed
-for Pearson's correlation; Spark adds those partial sums per pair across
-months. A pair is emitted at most once per month, and no task holds more than
-two tiles of series.
+on every date -- series are hashed into tiles of about ``tile_series`` series,
+and the returns of tiles ``I`` and ``J`` form one ``days x series`` matrix per
+task (``applyInPandas``). Masked matrix products give every pair's common days
+and Pearson sums at once, so each pair is emitted once, and no task holds more
+than two tiles of series.
 """
 
 import numpy as np
@@ -19,12 +16,9 @@ from pyspark.sql import functions as F
 
 from candela.operators.worker_code import ship_package_code
 from candela.schema import SERIES_KEYS, SERIES_ORDER
+from candela.storage import run_folder, stage
 
-_PAIR_SCHEMA = (
-    "venue_a string, symbol_a string, venue_b string, symbol_b string, n long, "
-    "sx double, sy double, sxx double, syy double, sxy double, "
-    "min_x double, max_x double, min_y double, max_y double"
-)
+_PAIR_SCHEMA = "venue_a string, symbol_a string, venue_b string, symbol_b string, n_days long, correlation double"
 
 
 def daily_returns(bars: DataFrame, keys=SERIES_KEYS) -> DataFrame:
@@ -42,91 +36,51 @@ def daily_returns(bars: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     )
 
 
-def _month_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
-    same_tile = pdf["_ti"].iloc[0] == pdf["_tj"].iloc[0]
-    wide = pdf.pivot_table(index="day", columns=["venue", "symbol"], values="ret", aggfunc="first")
-    wide = wide.reindex(sorted(wide.columns), axis=1)
-    cols = list(wide.columns)
-    tile_of = pdf.drop_duplicates(["venue", "symbol"]).set_index(["venue", "symbol"])["_tile"]
+def tile_correlations(returns: pd.DataFrame, min_days: int) -> pd.DataFrame:
+    """Correlations of all pairs in one tile, or of all pairs across two, with ``min_days`` common days or more."""
+    wide = returns.pivot_table(index="day", columns=["venue", "symbol"], values="ret", aggfunc="first").sort_index(axis=1)
+    tile = returns.drop_duplicates(["venue", "symbol"]).set_index(["venue", "symbol"])["_tile"].reindex(wide.columns).to_numpy()
+    # Taking a series' own mean off changes no correlation and keeps the sums exact.
     x = wide.to_numpy(dtype=float)
-    m = ~np.isnan(x)
-    mf = m.astype(float)
-    x0 = np.where(m, x, 0.0)
-    n = mf.T @ mf
-    sx = x0.T @ mf
-    sxx = (x0 * x0).T @ mf
-    sxy = x0.T @ x0
-    k = len(cols)
-    lo = np.full((k, k), np.nan)
-    hi = np.full((k, k), np.nan)
-    for a in range(k):
-        # Values of series a on the days it shares with each series b.
-        both = m & m[:, [a]]
-        vals = np.where(both, x[:, [a]], np.nan)
-        lo[a] = _masked(vals, np.nanmin)
-        hi[a] = _masked(vals, np.nanmax)
-    ia, ib = np.triu_indices(k, 1)
-    keep = n[ia, ib] > 0
-    if not same_tile:
-        # Pairs inside one tile belong to that tile's own group.
-        tiles = np.array([tile_of[c] for c in cols])
-        keep &= tiles[ia] != tiles[ib]
-    ia, ib = ia[keep], ib[keep]
-    return pd.DataFrame(
-        {
-            "venue_a": pd.Series([cols[i][0] for i in ia], dtype=object),
-            "symbol_a": pd.Series([cols[i][1] for i in ia], dtype=object),
-            "venue_b": pd.Series([cols[j][0] for j in ib], dtype=object),
-            "symbol_b": pd.Series([cols[j][1] for j in ib], dtype=object),
-            "n": n[ia, ib].astype("int64"),
-            "sx": sx[ia, ib],
-            "sy": sx[ib, ia],
-            "sxx": sxx[ia, ib],
-            "syy": sxx[ib, ia],
-            "sxy": sxy[ia, ib],
-            "min_x": lo[ia, ib],
-            "max_x": hi[ia, ib],
-            "min_y": lo[ib, ia],
-            "max_y": hi[ib, ia],
-        }
-    )
-
-
-def _masked(vals: np.ndarray, fn) -> np.ndarray:
-    out = np.full(vals.shape[1], np.nan)
-    has = ~np.all(np.isnan(vals), axis=0)
-    if has.any():
-        out[has] = fn(vals[:, has], axis=0)
-    return out
+    x = x - np.nanmean(x, axis=0)
+    there = ~np.isnan(x)
+    x, days = np.where(there, x, 0.0), there.astype(float)
+    n = days.T @ days
+    a, b = np.nonzero(np.triu(n >= min_days, 1))
+    # Pairs inside one tile belong to that tile's own group.
+    if returns["_ti"].iloc[0] != returns["_tj"].iloc[0]:
+        a, b = a[tile[a] != tile[b]], b[tile[a] != tile[b]]
+    n, sums, squares = n[a, b], x.T @ days, (x * x).T @ days
+    spread_a = squares[a, b] - sums[a, b] ** 2 / n
+    spread_b = squares[b, a] - sums[b, a] ** 2 / n
+    both = (x.T @ x)[a, b] - sums[a, b] * sums[b, a] / n
+    flat = (spread_a <= 0) | (spread_b <= 0)
+    # Only sums that cancel almost wholly can hide a constant side; these are looked at day by day.
+    for k in np.flatnonzero((spread_a <= 1e-9 * squares[a, b]) | (spread_b <= 1e-9 * squares[b, a])):
+        common = there[:, a[k]] & there[:, b[k]]
+        flat[k] |= np.ptp(x[common, a[k]]) == 0 or np.ptp(x[common, b[k]]) == 0
+    with np.errstate(divide="ignore", invalid="ignore"):
+        r = np.clip(both / np.sqrt(spread_a * spread_b), -1, 1)
+    names = np.array([*wide.columns, None], dtype=object)[:-1]
+    return pd.DataFrame({
+        "venue_a": [names[k][0] for k in a], "symbol_a": [names[k][1] for k in a],
+        "venue_b": [names[k][0] for k in b], "symbol_b": [names[k][1] for k in b],
+        "n_days": n.astype("int64"), "correlation": pd.Series(r).astype(object).where(~flat, None),
+    })
 
 
 def pairwise_return_correlation(bars: DataFrame, min_days: int = 30, tile_series: int = 500) -> DataFrame:
     """Every pair of series ``a < b`` (by venue, then symbol) with at least
     ``min_days`` common dates of daily returns: ``n_days`` and the Pearson
     correlation of the two return series (NULL if either side is constant)."""
-    ret = daily_returns(bars).withColumn("_month", F.trunc("day", "month"))
-    n_series = ret.select("venue", "symbol").distinct().count()
-    tiles = max(1, -(-n_series // tile_series))
-    ret = ret.withColumn("_tile", F.pmod(F.xxhash64("venue", "symbol"), F.lit(tiles)))
+    spark = bars.sparkSession
+    # A series with fewer returns than that has no pair.
+    ret = daily_returns(bars).withColumn("_n", F.count("*").over(Window.partitionBy(*SERIES_KEYS)))
+    ret = stage(spark, ret.filter(F.col("_n") >= min_days).drop("_n"), run_folder(spark, "daily_returns"))
+    tiles = max(1, -(-ret.select(*SERIES_KEYS).distinct().count() // tile_series))
+    ret = ret.withColumn("_tile", F.pmod(F.xxhash64(*SERIES_KEYS), F.lit(tiles)))
     # Each row goes to every tile pair (I <= J) its tile belongs to.
-    others = F.sequence(F.lit(0), F.lit(tiles - 1))
-    ret = ret.withColumn("_other", F.explode(others))
+    ret = ret.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
     ret = ret.withColumn("_ti", F.least("_tile", "_other")).withColumn("_tj", F.greatest("_tile", "_other"))
     ship_package_code()
-    parts = ret.groupBy("_month", "_ti", "_tj").applyInPandas(_month_pairs, _PAIR_SCHEMA)
-    pair = ["venue_a", "symbol_a", "venue_b", "symbol_b"]
-    tot = parts.groupBy(*pair).agg(
-        F.sum("n").alias("n_days"),
-        *[F.sum(c).alias(c) for c in ("sx", "sy", "sxx", "syy", "sxy")],
-        F.min("min_x").alias("min_x"),
-        F.max("max_x").alias("max_x"),
-        F.min("min_y").alias("min_y"),
-        F.max("max_y").alias("max_y"),
-    )
-    n = F.col("n_days").cast("double")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    constant = (F.col("min_x") == F.col("max_x")) | (F.col("min_y") == F.col("max_y"))
-    r = F.when(~constant & (vx > 0) & (vy > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy))))
-    return tot.filter(F.col("n_days") >= min_days).select(*pair, "n_days", r.alias("correlation"))
+    return ret.groupBy("_ti", "_tj").applyInPandas(lambda returns: tile_correlations(returns, min_days), _PAIR_SCHEMA)

@@ -3,47 +3,61 @@
 Rows of the raw bar table are consumed in increments of arrival time
 (``received_at``). After each increment the table equals the technical
 indicators of all rows received so far: the series that received rows are
-recomputed (cleaning included, since a series' outlier statistics can change)
-and their partitions replaced, then the increment is committed by writing a
-marker named after the latest arrival it holds. The next run continues from that
-arrival, inclusively, so rows that arrive later within the same period are not
-missed; an increment that was cut short is simply redone, which rewrites the
-same partitions.
+recomputed, cleaning included, since a series' outlier statistics can change.
+
+Recomputed series go into a version folder of their own beside the older ones,
+and one marker file then commits the version. Readers take each series from the
+newest committed version that holds it, so they see an increment whole or not at
+all; a version that was cut short has no marker and is written anew.
 """
 
 import datetime as dt
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions.time import ntz_literal, ts_seconds
 from candela.functions.validity import strict_valid
+from candela.operators.indicators import INDICATOR_COLUMNS, with_indicators
+from candela.operators.joins import broadcast_if_small
 from candela.plans.clean import clean_bars
-from candela.plans.refresh import read_indicator_table, refresh_series
-from candela.schema import SERIES_KEYS
-
+from candela.schema import CLEAN_COLUMNS, SERIES_KEYS
 
 EPOCH = dt.datetime(1970, 1, 1)
 MICROSECOND = dt.timedelta(microseconds=1)
+TABLE_COLUMNS = (*CLEAN_COLUMNS, *INDICATOR_COLUMNS)
+
+
+@dataclass(frozen=True, order=True)
+class Commit:
+    """A committed version: its number, its latest arrival and how many rows arrived at that instant."""
+
+    version: int
+    latest: dt.datetime
+    rows_at_latest: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.version}-{(self.latest - EPOCH) // MICROSECOND}-{self.rows_at_latest}"
 
+    @classmethod
+    def named(cls, name: str) -> "Commit":
+        version, latest, rows = map(int, name.split("-"))
+        return cls(version, EPOCH + latest * MICROSECOND, rows)
 
-def _committed(spark: SparkSession, commit_dir: str) -> dt.datetime | None:
-    """The latest arrival in a committed increment, None if there is none."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(commit_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    done = [int(s.getPath().getName()) for s in fs.listStatus(path) if s.getPath().getName().isdigit()]
-    return EPOCH + max(done) * MICROSECOND if done else None
 
+def _commit_files(spark: SparkSession, state_dir: str, name: str = ""):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(state_dir, "commits", name))
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-def _commit(spark: SparkSession, commit_dir: str, latest: dt.datetime) -> None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(os.path.join(commit_dir, str((latest - EPOCH) // MICROSECOND)))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(path, True).close()
+
+def commits(spark: SparkSession, state_dir: str) -> list[Commit]:
+    """All committed versions, oldest first."""
+    path, fs = _commit_files(spark, state_dir)
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(Commit.named(n) for n in names if n[:1].isdigit())
 
 
 def latest_arrivals(pending: DataFrame, step: dt.timedelta) -> list[dt.datetime]:
@@ -53,6 +67,31 @@ def latest_arrivals(pending: DataFrame, step: dt.timedelta) -> list[dt.datetime]
     return sorted(r["latest"] for r in rows if r["latest"] is not None)
 
 
+def _write_version(arrived: DataFrame, new: DataFrame, state_dir: str, version: int) -> None:
+    """Recompute the series that ``new`` rows belong to, and write them with the list of these series."""
+    # Rows failing the strict rule never reach clean bars, so they change nothing.
+    touched = new.filter(strict_valid()).select(*SERIES_KEYS).distinct()
+    series_dir = os.path.join(state_dir, "series", f"version={version}")
+    touched.write.mode("overwrite").parquet(series_dir)
+    touched = broadcast_if_small(arrived.sparkSession.read.parquet(series_dir))
+    rows = with_indicators(clean_bars(arrived.join(touched, list(SERIES_KEYS), "left_semi")))
+    rows.select(*TABLE_COLUMNS).write.mode("overwrite").parquet(os.path.join(state_dir, "rows", f"version={version}"))
+
+
+def read_indicator_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Each series from the newest committed version that holds it."""
+    done = [c.version for c in commits(spark, state_dir)]
+    if not done:
+        raise ValueError(f"no increment is committed under {state_dir}")
+    keys = list(SERIES_KEYS)
+    series = spark.read.parquet(os.path.join(state_dir, "series")).filter(F.col("version").isin(done))
+    newest = series.groupBy(*keys).agg(F.max("version").alias("version"))
+    # Versions whose series have all been replaced since are not read.
+    live = [r["version"] for r in newest.select("version").distinct().collect()]
+    rows = spark.read.parquet(os.path.join(state_dir, "rows")).filter(F.col("version").isin(live))
+    return rows.join(broadcast_if_small(newest), [*keys, "version"]).select(*TABLE_COLUMNS)
+
+
 def incremental_indicator_update(
     spark: SparkSession,
     raw: DataFrame,
@@ -60,21 +99,25 @@ def incremental_indicator_update(
     step: dt.timedelta = dt.timedelta(days=365),
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Bring the indicator table under ``state_dir/table`` up to date with ``raw``.
+    """Bring the indicator table under ``state_dir`` up to date with ``raw``.
 
-    ``stop_after`` stops after that many increments in this call (a
-    controlled stop); calling again resumes. Returns the table.
+    Starts after the latest committed arrival, or with it if more rows have
+    arrived at that very instant since. ``stop_after`` stops after that many
+    increments in this call (a controlled stop); calling again resumes. Returns
+    the table.
     """
-    table_dir = os.path.join(state_dir, "table")
-    commit_dir = os.path.join(state_dir, "commits")
-    done = _committed(spark, commit_dir)
-    pending = raw if done is None else raw.filter(F.col("received_at") >= ntz_literal(done))
-    for latest in latest_arrivals(pending, step)[:stop_after]:
-        arrived = raw.filter(F.col("received_at") <= ntz_literal(latest))
-        new = arrived if done is None else arrived.filter(F.col("received_at") >= ntz_literal(done))
-        # Rows failing the strict rule never reach clean bars, so they change nothing.
-        touched = new.filter(strict_valid()).select(*SERIES_KEYS).distinct()
-        refresh_series(clean_bars(arrived), touched, table_dir)
-        _commit(spark, commit_dir, latest)
-        done = latest
-    return read_indicator_table(spark, table_dir)
+    received = F.col("received_at")
+    done = max(commits(spark, state_dir), default=None)
+    new = raw
+    if done:
+        more = raw.filter(received == ntz_literal(done.latest)).count() != done.rows_at_latest
+        new = raw.filter(received >= ntz_literal(done.latest) if more else received > ntz_literal(done.latest))
+    version = done.version if done else 0
+    for latest in latest_arrivals(new, step)[:stop_after]:
+        version += 1
+        until = ntz_literal(latest)
+        _write_version(raw.filter(received <= until), new.filter(received <= until), state_dir, version)
+        path, fs = _commit_files(spark, state_dir, Commit(version, latest, raw.filter(received == until).count()).name)
+        fs.create(path, False).close()
+        new = raw.filter(received > until)
+    return read_indicator_table(spark, state_dir)

@@ -126,6 +126,22 @@ def test_incremental_update_takes_rows_that_arrive_later_in_the_same_period(spar
     assert _same(out, with_indicators(clean_bars(raw)).select(*out.columns))
 
 
+def test_an_increment_is_seen_whole_or_not_at_all(spark, tmp_path):
+    raw = _feed(spark)
+    state = _fresh(tmp_path)
+    early = raw.filter(F.col("received_at") < ntz_literal(dt.datetime(2024, 5, 1, 12)))
+    table = incremental.incremental_indicator_update(spark, early, state)
+    before = with_indicators(clean_bars(early)).select(*table.columns)
+    # the job stops after writing its next version, before committing it
+    incremental._write_version(raw, raw, state, 2)
+    assert _same(incremental.read_indicator_table(spark, state), before)
+    after = incremental.incremental_indicator_update(spark, raw, state)
+    assert _same(after, with_indicators(clean_bars(raw)).select(*after.columns))
+    done = incremental.commits(spark, state)
+    incremental.incremental_indicator_update(spark, raw, state)
+    assert incremental.commits(spark, state) == done
+
+
 def test_ingest_rerun_replaces(spark, tmp_path):
     # made-up export lines, including broken ones
     lines = spark.createDataFrame(
