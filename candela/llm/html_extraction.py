@@ -19,13 +19,22 @@ DROPPED_TAGS = frozenset(
     "script style noscript template head title svg canvas iframe object nav footer aside form button select textarea "
     "dialog menu".split()
 )
-#: Words in an element's class, id or role that mark it as something beside the article.
+#: Names in an element's class, id or role that mark it as something beside the article.
 DROPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts sponsor sponsored promo promotion banner sidebar menu nav navbar "
     "navigation breadcrumb breadcrumbs footer header masthead comment comments disqus respond cookie cookies consent "
     "notice notices gdpr popup modal overlay newsletter subscribe signup login share sharing social related "
     "recommended search complementary contentinfo alert toolbar pagination".split()
 )
+#: Words that leave a name's meaning as it is: "site-footer" is a footer, "has-sidebar" no sidebar.
+PLAIN_WORDS = frozenset(
+    "site global main primary secondary top bottom left right wrapper wrap container inner outer area list box block section "
+    "widget widgets bar button buttons link links icons item items slot unit panel posts articles stories mobile desktop".split()
+)
+#: Dropped elements with these tags or names never hold the article, however long they are.
+NEVER_ARTICLE = (DROPPED_TAGS - {"form"}) | frozenset(
+    "comment comments disqus respond cookie cookies consent gdpr newsletter subscribe share sharing".split()
+)
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 "
@@ -46,35 +55,49 @@ _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*+>|[^>]*(?:>|\Z))", re.DOTALL
 )
 _NAMED = re.compile(r"\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
-_WORDS = re.compile(r"[a-z]+")
+_WORDS = re.compile(r"[^\W\d_]{2,}")
 
 
 class Node:
     __slots__ = ("children", "dropped", "in_article", "links", "parent", "score", "size", "tag")
 
-    def __init__(self, tag: str, parent: "Node | None", dropped: bool = False):
+    def __init__(self, tag: str, parent: "Node | None", dropped: str = ""):
+        #: ``dropped`` is the tag or name that sets the element apart, ``in_article`` the tag of the article around it.
         self.tag, self.parent, self.dropped = tag, parent, dropped
-        self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
+        self.in_article: str = tag if tag in ("article", "main") else parent.in_article if parent else ""
         self.children: list[Node | str] = []
         self.score, self.size, self.links = 0.0, 0, 0
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element's tag or names set it apart from the article."""
+def _aside_name(value: str, in_article: str) -> str:
+    """The name in a class, id or role that marks an aside. Every word of a name counts, not one alone."""
+    for name in value.split():
+        words = set(_WORDS.findall(name))
+        marks = words & DROPPED_NAMES
+        if marks and words - marks <= PLAIN_WORDS and not (in_article and marks == {"header"}):
+            return min(marks, key=lambda w: (w not in NEVER_ARTICLE, w))
+    return ""
+
+
+def _aside(tag: str, attributes: str, in_article: str) -> str:
+    """The tag or name that sets an element apart from the article, if any.
+
+    An article is never set apart by its names, unless it lies in another one, as comments do.
+    """
     if tag in DROPPED_TAGS or (tag == "header" and not in_article):
-        return True
+        return tag
     if tag in ("html", "body", "main") or len(attributes) < 4:
-        return False
+        return ""
     for name, *values in _NAMED.findall(attributes):
-        value = "".join(values).lower()
-        if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value == "true"):
-            return True
-        if name.lower() == "style":
+        name, value = name.lower(), "".join(values).lower()
+        if name == "hidden" or (name == "aria-hidden" and value == "true"):
+            return "hidden"
+        if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-                return True
-        elif DROPPED_NAMES & set(_WORDS.findall(value)):
-            return True
-    return False
+                return "hidden"
+        elif (tag != "article" or in_article == "article") and (found := _aside_name(value, in_article)):
+            return found
+    return ""
 
 
 def parse(html: str) -> Node:
@@ -109,7 +132,7 @@ def parse(html: str) -> Node:
         if tag in VOID:
             here.children.append(Node(tag, here))
             continue
-        node = Node(tag, here, _is_aside(tag, m[3], here.in_article))
+        node = Node(tag, here, _aside(tag, m[3], here.in_article))
         here.children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
@@ -129,19 +152,48 @@ def _shown(root: Node) -> list[Node]:
     return found
 
 
+def _restore_article(root: Node) -> None:
+    """Take back what was dropped but holds most of the text outside links.
+
+    That is most of the text of its article, or of the page if no article is shown.
+    """
+    nodes, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        nodes.append(node)
+        todo += [c for c in node.children if isinstance(c, Node) and c.dropped not in NEVER_ARTICLE]
+    if not any(n.dropped for n in nodes):
+        return
+    prose: dict[Node, int] = {}
+    with_article = set()
+    for node in reversed(nodes):
+        below = [c for c in node.children if isinstance(c, Node) and c in prose]
+        own = sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        prose[node] = 0 if node.tag == "a" else own + sum(prose[c] for c in below)
+        if any(not c.dropped and (c in with_article or (c.tag in ("article", "main") and prose[c])) for c in below):
+            with_article.add(node)
+    scope = {root: prose[root]}
+    for node in nodes:
+        if node.parent:
+            scope[node] = prose[node] if node.tag in ("article", "main") else scope[node.parent]
+            if node.dropped and node.parent not in with_article and 2 * prose[node] > scope[node.parent]:
+                node.dropped = ""
+
+
 def _without_asides(root: Node) -> list[Node]:
     """The elements left to score. If names alone hide the only article, they are ignored."""
+    _restore_article(root)
     shown = _shown(root)
     if any(n.in_article for n in shown):
         return shown
     todo, hidden = [root], False
     while todo:
         node = todo.pop()
-        if node.in_article and node.tag in ("article", "main") and not node.dropped:
+        if node.tag in ("article", "main") and not node.dropped:
             up = node.parent
             while up:
-                if up.tag in ("div", "section"):
-                    hidden, up.dropped = hidden or up.dropped, False
+                if up.tag in ("div", "section", "form"):
+                    hidden, up.dropped = hidden or bool(up.dropped), ""
                 up = up.parent
         todo += [c for c in node.children if isinstance(c, Node)]
     return _shown(root) if hidden else shown

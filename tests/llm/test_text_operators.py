@@ -95,6 +95,23 @@ def test_main_text(html, text):
     assert html_extraction.main_text(html or "") == text
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<article class="post category-advertising"><p>a</article>', "a"),
+        ('<article class="has-sidebar"><div class="header"><h1>T</h1></div><p>a</article>', "T\na"),
+        ('<div class="content with-sidebar"><p>One, two</div><div class="site-footer">f</div>', "One, two"),
+        ('<form><div class="sidebar-right"><nav>n</nav><article><p>a</article></div></form>', "a"),
+        ('<form><div class="promo"><p>One long paragraph.</div><div class="comments"><p>Very, very, very long, and, more</div></form>', "One long paragraph."),
+        ('<article><form><p>One long paragraph.</form><p>b</article>', "One long paragraph.\nb"),
+        ('<article><p>a</article><div class="sidebar"><p>Long, longer, longest</div>', "a"),
+        ('<article><p>a<article class="comment"><p>Nice, very nice</article></article>', "a"),
+    ],
+)
+def test_article_is_not_dropped_by_its_names(html, text):
+    assert html_extraction.main_text(html) == text
+
+
 def test_extracted_rows(spark):
     pages = spark.createDataFrame([(1, None, "<p>é"), (1, "u", None)], "page_id long, url string, html string")
     assert {tuple(r) for r in html_extraction.extract_articles(pages).collect()} == {(1, None, "é", 1), (1, "u", "", 0)}
