@@ -2,12 +2,13 @@
 
 Paragraphs earn points for length and commas and pass them to the elements
 above them, less the further up; an element's points are discounted by the share
-of its text that lies in links. The best element is the article's container, and
-siblings that score well or read like prose belong to it too.
+of its text that lies in links. The article or main element around the best one is
+the article. On a page without either, everything around the best element belongs to
+it that is neither an aside nor mostly links.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -199,8 +200,8 @@ def _without_asides(root: Node) -> list[Node]:
     return _shown(root) if hidden else shown
 
 
-def _container(root: Node) -> list[Node]:
-    """The best element, widened to its article, or the siblings that make up the article."""
+def _container(root: Node) -> list[Node | str | None]:
+    """The best element, widened to its article, or to all that makes up the article."""
     nodes = _without_asides(root)
     commas: dict[int, int] = {}
     for node in reversed(nodes):
@@ -225,15 +226,46 @@ def _container(root: Node) -> list[Node]:
         if up.tag in ("article", "main"):
             return [up]
         up = up.parent
-    if best.parent is None:
-        return [best]
+    return _with_surroundings(best, weigh)
+
+
+def _with_surroundings(best: Node, weigh: Callable[[Node], float]) -> list[Node | str | None]:
+    """``best`` and all around it, up to the page, that is not mostly links; None ends a block.
+
+    Text and inline elements between two blocks are judged together. A block with many
+    links stays if it scores at least a fifth of ``best``.
+    """
     floor = max(5.0, weigh(best) / 5)
-    return [
-        n
-        for n in best.parent.children
-        if isinstance(n, Node) and not n.dropped
-        and (n is best or weigh(n) >= floor or (n.tag in PARAGRAPHS | {"h1", "h2", "h3"} and n.size and n.links < n.size / 4))
-    ]
+
+    def kept(children: list[Node | str]) -> list[Node | str | None]:
+        found, run = [], []
+        for child in [*children, None]:
+            if isinstance(child, str) or (child and child.tag not in BLOCKS):
+                run.append(child)
+                continue
+            nodes = [c for c in run if isinstance(c, Node) and not c.dropped]
+            size = sum(len(c.strip()) for c in run if isinstance(c, str)) + sum(c.size for c in nodes)
+            if 2 * sum(c.links for c in nodes) < size or any(weigh(c) >= floor for c in nodes):
+                found += run
+            run = []
+            if child and not child.dropped and (2 * child.links < child.size or weigh(child) >= floor):
+                found.append(child)
+            elif child:
+                found.append(None)
+        return found
+
+    while best.parent and best.tag not in BLOCKS:
+        best = best.parent
+    before, after, node = [], [], best
+    while node.parent:
+        at = next(i for i, c in enumerate(node.parent.children) if c is node)
+        before += reversed(kept(node.parent.children[:at]))
+        after += kept(node.parent.children[at + 1 :])
+        node = node.parent
+        if node.tag in BLOCKS:
+            before.append(None)
+            after.append(None)
+    return [*reversed(before), best, *after]
 
 
 def main_text(html: str) -> str:

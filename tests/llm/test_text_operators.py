@@ -112,6 +112,22 @@ def test_article_is_not_dropped_by_its_names(html, text):
     assert html_extraction.main_text(html) == text
 
 
+LONG = "A paragraph without any commas that goes on and on. " * 9
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        (f"<div><div>{f'<p>{LONG}' * 5}</div><div><p>{LONG}</div></div>", [LONG] * 6),
+        (f"<div><h4>T</h4><div>{f'<p>{LONG}' * 3}</div><ul><li>x<li>y</ul><table><tr><td>z</table><h5>U</h5></div>", ["T", *[LONG] * 3, "x", "y", "z", "U"]),
+        (f"<h1>T</h1><div><div><p>{LONG}<p>{LONG}</div></div><div><div><p>{LONG}</div></div>", ["T", *[LONG] * 3]),
+        (f"See <a>this</a> first<div><p>{LONG}</div><a>Home</a> | <a>News</a><ul><li><a>More</a></ul>", ["See this first", LONG]),
+    ],
+)
+def test_all_parts_of_an_article_without_its_own_element(html, text):
+    assert html_extraction.main_text(html).split("\n") == [t.strip() for t in text]
+
+
 def test_extracted_rows(spark):
     pages = spark.createDataFrame([(1, None, "<p>é"), (1, "u", None)], "page_id long, url string, html string")
     assert {tuple(r) for r in html_extraction.extract_articles(pages).collect()} == {(1, None, "é", 1), (1, "u", "", 0)}
