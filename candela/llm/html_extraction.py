@@ -55,7 +55,7 @@ PARAGRAPHS = frozenset({"p", "pre", "blockquote", "td", "li", "dd"})
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*+>|[^>]*(?:>|\Z))", re.DOTALL
 )
-_NAMED = re.compile(r"\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _WORDS = re.compile(r"[^\W\d_]{2,}")
 
 
@@ -89,15 +89,16 @@ def _aside(tag: str, attributes: str, in_article: str) -> str:
         return tag
     if tag in ("html", "body", "main") or len(attributes) < 4:
         return ""
-    for name, *values in _NAMED.findall(attributes):
+    for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return "hidden"
         if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                 return "hidden"
-        elif (tag != "article" or in_article == "article") and (found := _aside_name(value, in_article)):
-            return found
+        elif name in ("class", "id", "role") and (tag != "article" or in_article == "article"):
+            if found := _aside_name(value, in_article):
+                return found
     return ""
 
 

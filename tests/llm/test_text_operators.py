@@ -112,6 +112,19 @@ def test_article_is_not_dropped_by_its_names(html, text):
     assert html_extraction.main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    ("attributes", "shown"),
+    [
+        ('href="/hidden-gems"', True), ('title="A hidden valley"', True), ('href="/x?id=menu"', True), ("href=/a/hidden/b", True),
+        ('data-hidden="x" alt=\'class="menu"\'', True), ('data-id="menu" title="style=display:none"', True), ("title='' hidden", False),
+        ('title="a>b"class="menu"', False), ("ID = menu", False), ('aria-hidden="true"', False), ('STYLE="Display: none"', False),
+    ],
+)
+def test_only_an_elements_own_attributes_hide_it(attributes, shown):
+    text = f"<article><p>One, two, three, <span {attributes}>four</span></article>"
+    assert html_extraction.main_text(text) == "One, two, three," + " four" * shown
+
+
 LONG = "A paragraph without any commas that goes on and on. " * 9
 
 
