@@ -90,7 +90,8 @@ def cheapest_flow(capacity: dict, quotas: dict, repeats: int) -> dict:
 
 
 def mix_documents(
-    docs: DataFrame, sources: Column, weights: tuple = (5, 2, 1), share: float = 1.5, most: int = 2, seed: int = 17
+    docs: DataFrame, sources: Column, weights: tuple = (5, 2, 1), share: float = 1.5, most: int = 2, seed: int = 17,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per document with ``taken``, the words that the mix takes of it.
 
@@ -100,14 +101,14 @@ def mix_documents(
     document's ``size`` in words, ``most`` times at most, so a pattern meets its
     share to within half a document. Null texts have no words. Repeated rows count
     as documents of their own. ``source_size`` and ``target`` are those of the
-    first source.
+    first source. Columns named in ``keep`` stay, to tell documents with equal ids apart.
 
     The network has one node per source and per pattern in use; sources are the
     entries of a mixing plan, so it stays small while the documents grow.
     """
     spark = docs.sparkSession
     words = F.coalesce(F.size(F.array_remove(F.split("text", WHITE_SPACE), "")), F.lit(0)).cast("long")
-    rows = docs.select("doc_id", F.array_distinct(sources).alias("pattern"), words.alias("size"))
+    rows = docs.select("doc_id", F.array_distinct(sources).alias("pattern"), words.alias("size"), *keep)
     rows = stage(spark, rows.withColumn("name", F.to_json("pattern", {"ignoreNullFields": "false"})), run_folder(spark, "mixing"))
     sums = rows.groupBy("name").agg(F.first("pattern").alias("pattern"), F.sum("size").alias("size"), F.count("*").alias("n")).collect()
 
@@ -128,8 +129,8 @@ def mix_documents(
         ],
         "_name string, source_size long, target double, copies long, rest long",
     )
-    rows = running_totals(rows, "name", F.struct(F.lit(seed), "doc_id"), F.col("size"), ["doc_id", "size"], sum(r["n"] for r in sums))
+    rows = running_totals(rows, "name", F.struct(F.lit(seed), "doc_id"), F.col("size"), ["doc_id", "size", *keep], sum(r["n"] for r in sums))
     rows = rows.join(F.broadcast(plan), F.col("name") == F.col("_name"))
     once_more = F.col("before") + F.col("size") / 2 <= F.col("rest")
     copies = F.col("copies") + F.when(once_more & (F.col("rest") > 0), 1).otherwise(0)
-    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).cast("long").alias("taken"), "pattern")
+    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).cast("long").alias("taken"), "pattern", *keep)

@@ -4,7 +4,8 @@
 returns a DataFrame; :func:`run` writes every step's result as Parquet in the
 session's shared folder and reads it back for the next, so a lost executor costs
 a re-read. ``docs`` has the columns of the ``documents`` table, which all steps but the
-last keep. Documents without an id share one verdict.
+last keep. Ids may be missing or repeated: a step that drops or repeats documents first
+numbers the rows, and every row gets the verdict on its own text.
 """
 
 import os
@@ -19,43 +20,61 @@ from candela.storage import run_folder, stage
 SHARDS = 24
 
 
-def _ids(spark: SparkSession, rows: DataFrame, step: str) -> DataFrame:
-    return stage(spark, rows.select(F.col("doc_id").alias("_id")).distinct(), run_folder(spark, step))
+def _numbered(spark: SparkSession, docs: DataFrame, step: str) -> DataFrame:
+    """``docs`` with a unique ``_row``; staged, as the numbers would change with the next read."""
+    return stage(spark, docs.withColumn("_row", F.monotonically_increasing_id()), run_folder(spark, f"{step}_rows"))
 
 
-def _join(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Join on the id; few ids are broadcast, so that texts stay where they are."""
-    return docs.join(broadcast_if_small(ids), F.col("doc_id").eqNullSafe(F.col("_id")), how)
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The same documents with their row number as the id."""
+    return rows.withColumn("doc_id", F.col("_row")).drop("_row")
+
+
+def _without(spark: SparkSession, rows: DataFrame, dropped: DataFrame, step: str) -> DataFrame:
+    """Leave out the ``dropped`` row numbers; few are broadcast, so that texts stay where they are."""
+    dropped = stage(spark, dropped.toDF("_row"), run_folder(spark, step))
+    return rows.join(broadcast_if_small(dropped), "_row", "left_anti").drop("_row")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that break the text rules or come from a failing source."""
-    return _join(docs, _ids(spark, quality_rules.judge_documents(docs).filter("not kept"), "low_quality"), "left_anti")
+    rows = _numbered(spark, docs, "low_quality")
+    judged = quality_rules.judge_documents(_by_row(rows))
+    return _without(spark, rows, judged.filter("not kept").select("doc_id"), "low_quality")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones, and one of repeated rows."""
-    found = stage(spark, similar_documents.similar_components(docs), run_folder(spark, "near_duplicates"))
-    single = _join(docs, _ids(spark, found.filter("doc_id <> component_id"), "copies"), "left_anti")
-    repeated = _ids(spark, found.groupBy("doc_id").count().filter("count > 1"), "repeated")
-    once = _join(single, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
-    return _join(single, repeated, "left_anti").unionByName(once)
+    """Keep the document with the smallest id of each group of similar ones, and one of repeated rows.
+
+    Documents without words are similar to none; they repeat one another if id and text are equal.
+    """
+    rows = _numbered(spark, docs, "near_duplicates")
+    found = similar_documents.similar_components(_by_row(rows)).withColumnRenamed("doc_id", "_row")
+    names = rows.select("_row", "doc_id", F.xxhash64("text").alias("text"))
+    found = stage(spark, found.join(names, "_row"), run_folder(spark, "near_duplicates"))
+    wordless = F.col("n_shingles") == 0
+    group = [F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("doc_id")), F.when(wordless, F.col("text"))]
+    first = found.groupBy(*group).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    copies = found.select("_row").join(first.select("first._row"), "_row", "left_anti")
+    return _without(spark, rows, copies, "copies")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that consist of benchmark text to a twentieth or more."""
     benchmark = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
-    found = decontamination.find_contamination(docs, benchmark)
-    return _join(docs, _ids(spark, found.filter("contaminated"), "contaminated"), "left_anti")
+    rows = _numbered(spark, docs, "contaminated")
+    found = decontamination.find_contamination(_by_row(rows), benchmark)
+    return _without(spark, rows, found.filter("contaminated").select("doc_id"), "contaminated")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
-    mixed = mixing.mix_documents(docs, F.array("source")).filter("taken > 0")
-    copies = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
+    rows = _numbered(spark, docs, "source_mix")
+    mixed = mixing.mix_documents(rows, F.array("source"), keep=("_row",)).filter("taken > 0")
+    copies = mixed.select("_row", (F.col("taken") / F.col("size")).cast("int").alias("_copies"))
     copies = stage(spark, copies, run_folder(spark, "copies_taken"))
-    rows = _join(docs, copies, "inner")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(docs[c] for c in docs.columns))
+    rows = rows.join(broadcast_if_small(copies), "_row")
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
