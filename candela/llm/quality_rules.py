@@ -20,7 +20,7 @@ from candela.storage import run_folder, stage
 _SYMBOLS = byte_set(b"#*$%&|<>")
 _IN_WORD = ~byte_set(b" \t\n\v\f\r")
 REPEAT_WINDOW = 8
-MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+MEASURES = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
 
 
 def _distinct_in_text(hashes: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
@@ -57,19 +57,20 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, bounds = texts.words()
             lines, line_text, has_word = texts.lines()
             lines, line_text = lines[has_word], line_text[has_word]
-            dup = np.bincount(line_text, minlength=n) - _distinct_in_text(lines, line_text, n)
+            n_lines = np.bincount(line_text, minlength=n)
             whole_chars = (texts.data & 0xC0) != 0x80
             columns = [
                 np.diff(bounds),
                 texts.count(whole_chars & _IN_WORD[texts.data]),
                 texts.count(_SYMBOLS[texts.data]),
-                dup,
+                n_lines,
+                n_lines - _distinct_in_text(lines, line_text, n),
                 _repeated_words(words, bounds),
             ]
             rows = batch.slice(texts.first_row, n)
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), rows.column(1), *(pa.array(c.astype(np.int64)) for c in columns)],
-                names=["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
+                names=["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"],
             )
 
 
@@ -107,26 +108,32 @@ def failing_hosts(judged: DataFrame, max_rate: float) -> DataFrame:
 
 
 def judge_documents(
-    docs: DataFrame, host: str = "source", min_words: int = 20, max_repeat_pct: int = 30, max_host_rate: float = 0.5
+    docs: DataFrame, host: str = "source", min_words: int = 20, max_repeat_pct: int = 30, max_host_rate: float = 0.5,
+    max_symbol_pct: int = 75, max_dup_line_pct: int = 50,
 ) -> DataFrame:
     """One row per document with its measures, rule verdict and final verdict.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
-    ``max_repeat_pct`` per cent of them in repeated windows. ``kept`` is false
-    for those and for every document of a failing host. A null text has no
+    ``max_repeat_pct`` per cent of them in repeated windows. A document also fails
+    with more than ``max_symbol_pct`` symbols per 100 words, which a table with a
+    stroke between its cells does not reach, or if more than ``max_dup_line_pct``
+    per cent of its lines repeat earlier ones. ``kept`` is false for all failing
+    documents and for every document of a host where too many fail. A null text has no
     words and fails; documents without a host form a host of their own;
     repeated rows are judged, and count, once each. Other columns of ``docs``
     are ignored. Texts are read once: the figures are staged in the session's
     shared folder before hosts are added up.
     """
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
-    judged = document_measures(docs, host).withColumn("failed", failed)
+    base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
+    symbols = 100 * F.col("n_symbols") > max_symbol_pct * F.col("n_words")
+    lines = 100 * F.col("n_dup_lines") > max_dup_line_pct * F.col("n_lines")
+    judged = document_measures(docs, host).withColumns({"base_failed": base, "failed": base | symbols | lines})
     spark = docs.sparkSession
     judged = stage(spark, judged, run_folder(spark, "quality_rules"))
     bad = failing_hosts(judged, max_host_rate)
     out = judged.alias("d").join(bad.alias("h"), F.col("d.host").eqNullSafe(F.col("h.host")), "left")
     return out.select(
         "d.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        F.col("failed").alias("base_failed"), (~F.col("failed") & F.col("host_rate").isNull()).alias("kept"),
+        "base_failed", (~F.col("failed") & F.col("host_rate").isNull()).alias("kept"),
         F.col("d.host").alias("host"),
     )

@@ -41,6 +41,18 @@ def test_failing_host_takes_its_documents_along(spark):
     assert quality_rules.judge_documents(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_symbols_and_repeated_lines_fail_documents_and_hosts(spark):
+    # Texts made up for the test; the first two imitate damaged pages.
+    words = [f"w{i}" for i in range(60)]
+    symbols, lines = " ".join(w + "$$$" for w in words), " ".join(words) + "\nx y" * 4
+    table, poem = "\n".join(f"| {a} | {b} |" for a, b in zip(words, words[1:], strict=False)), " ".join(words) + "\nx y\nz\nx y"
+    rows = [(i, t, "good", "") for i, t in enumerate([symbols, lines, table, poem])]
+    rows += [(10 + i, poem, "good", "") for i in range(40)] + [(100 + i, symbols if i % 10 else poem, "bad", "") for i in range(200)]
+    judged = {r.doc_id: r for r in quality_rules.judge_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [judged[i].kept for i in range(4)] == [False, False, True, True] and all(judged[10 + i].kept for i in range(40))
+    assert not any(judged[i].base_failed for i in judged) and not any(judged[100 + i].kept for i in range(200))
+
+
 def test_url_rules(spark):
     urls = {
         "http://A.Example.net/en/x?q": ("example.net/en/", "allow"), "https://example.net/de/": ("net/", "block"),
