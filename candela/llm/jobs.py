@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import decontamination, html_extraction, mixing, quality_rules, secret_scan, sharding, similar_documents
-from candela.llm import url_filters
+from candela.llm import decontamination, html_extraction, language_id, mixing, quality_rules, secret_scan, sharding
+from candela.llm import similar_documents, url_filters
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,14 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find credentials and keys in every document."""
     return secret_scan.secret_report(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify every document's language with a model that has not seen a third of them.
+
+    The held-out third, chosen by the id's checksum, shows how well the model does.
+    """
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = language_id.train(docs.filter(~held_out))
+    return language_id.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
