@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm import decontamination, html_extraction, language_id, mixing, quality_rules, secret_scan, sharding
-from candela.llm import similar_documents, url_filters
+from candela.llm import similar_documents, tokenizer_alignment, url_filters
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     model = language_id.train(docs.filter(~held_out))
     return language_id.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens of two public tokenizers on every document."""
+    return tokenizer_alignment.alignment_report(_table(spark, data_dir, "documents"))
