@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import cleaning, correlation, listings, quality, ranking, reports, rollups, smoothing, stats, trades, volume
-from candela.operators import backtest, drawdown, forecast
+from candela.operators import as_of, backtest, drawdown, forecast, median_bands, patterns, regimes, tree
+from candela.operators import market_index as index
 from candela.operators import indicators as ind
 from candela.operators.indicators import with_indicators, with_price_change
 from candela.plans import incremental, ingest, market
@@ -315,6 +316,30 @@ def venue_session_stats(spark, data_dir):
     return listings.venue_session_stats(_bars(spark, data_dir), read_venues(spark, data_dir))
 
 
+def rolling_median_bands(spark, data_dir):
+    return median_bands.rolling_median_bands(_bars(spark, data_dir))
+
+
+def price_patterns(spark, data_dir):
+    return patterns.price_patterns(patterns.latest_usable_bars(_raw(spark, data_dir)))
+
+
+def volatility_regimes(spark, data_dir):
+    return regimes.volatility_regimes(rollups.hourly_bars(_bars(spark, data_dir)))
+
+
+def indicators_as_of(spark, data_dir):
+    return as_of.indicators_as_of(_raw(spark, data_dir))
+
+
+def market_index(spark, data_dir):
+    return index.market_index(_bars(spark, data_dir))
+
+
+def series_tree(spark, data_dir):
+    return tree.series_tree(pairwise_return_correlation(spark, data_dir))
+
+
 # ---- trades and quotes ---------------------------------------------------------------
 
 def bars_from_trades(spark, data_dir):
@@ -329,6 +354,14 @@ def liquidity_indicators(spark, data_dir):
     return trades.liquidity_indicators(read_trades(spark, data_dir), read_quotes(spark, data_dir))
 
 
+def trade_bursts(spark, data_dir):
+    return trades.trade_bursts(read_trades(spark, data_dir))
+
+
+def repair_bars(spark, data_dir):
+    return trades.repair_bars(_raw(spark, data_dir), read_trades(spark, data_dir))
+
+
 # ---- CSV exports -------------------------------------------------------------------
 
 def read_bars_csv(spark, data_dir):

@@ -20,9 +20,9 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = DIMENSION_BROADCAST_MAX_R
 def join_series(rows: DataFrame, figures: DataFrame, keys) -> DataFrame:
     """Add each series' ``figures`` to its rows.
 
-    Without keys all rows are one series, whose single row of figures becomes
-    constants.
+    Without keys all rows are one series, whose single row of figures goes to all of them.
     """
     if keys:
         return rows.join(figures, list(keys))
-    return rows.withColumns({c: F.lit(v) for c, v in figures.first().asDict().items()})
+    one = F.broadcast(figures.limit(1).withColumn("_all", F.lit(0)))
+    return rows.withColumn("_all", F.lit(0)).join(one, "_all").drop("_all")

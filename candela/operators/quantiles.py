@@ -49,8 +49,10 @@ def value_at_rank(df: DataFrame, group: list[str], value: str, rank: Column) ->
 
     ``rank`` is an expression over ``n`` (the group's count of non-null
     values), for example ``F.ceil(F.col("n") / 2)``. Returns ``group`` columns
-    and ``value_at_rank``.
+    and ``value_at_rank``. Without ``group`` columns all rows are one group.
     """
+    if not group:
+        return value_at_rank(df.withColumn("_all", F.lit(0)), ["_all"], value, rank).drop("_all")
     vals = df.select(*group, F.col(value).alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
     # Every step below reads the values again, so they are computed once.
     vals = stage(df.sparkSession, vals, run_folder(df.sparkSession, "value_at_rank"))

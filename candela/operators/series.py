@@ -41,6 +41,9 @@ from candela.schema import SERIES_KEYS, SERIES_ORDER
 DEFAULT_BLOCK_ROWS = 50_000
 DEFAULT_BUCKET_SECONDS = 3600
 
+#: Rows without a time come first; their bucket lies before all times in use.
+UNTIMED_BUCKET = -2_000_000_000
+
 
 @dataclass
 class SeriesLayout:
@@ -72,7 +75,7 @@ def layout(
         raise ValueError("bucket_seconds must divide a day")
     keys, order = tuple(keys), tuple(order)
     extra = [c for c in bars.columns if c not in keys and c not in order]
-    bucket = F.floor(ts_seconds(F.col(order[0])) / F.lit(bucket_seconds))
+    bucket = F.coalesce(F.floor(ts_seconds(F.col(order[0])) / F.lit(bucket_seconds)), F.lit(UNTIMED_BUCKET))
     # Other columns are functions of keys and order: any row of a group has them, and
     # Catalyst drops those that nobody reads.
     tuples = bars.groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("_copies"), *(F.first(c).alias(c) for c in extra))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from candela.functions.numeric import is_finite
 from candela.functions.time import ntz_literal, truncate_ts
 from candela.operators.cleaning import dedupe_bars
+from candela.operators.patterns import latest_usable_bars
 from candela.schema import BAR_VALUES, SERIES_KEYS
 
 MINUTE_KEYS = (*SERIES_KEYS, "minute")
@@ -123,3 +124,56 @@ def liquidity_indicators(trades: DataFrame, quotes: DataFrame, rows: int = 20) -
     return minutes.select(
         "*", F.avg("n_trades").over(last).alias(f"trades_{rows}"), F.avg("effective_spread").over(last).alias(f"effective_spread_{rows}")
     )
+
+
+def trade_bursts(trades: DataFrame, pause_seconds: int = 10) -> DataFrame:
+    """Runs of valid trades with no pause longer than ``pause_seconds``, and how far each moved the price.
+
+    ``price_effect`` compares a burst's last price with that of the series' trade before
+    it, NULL for a series' first burst. Repeated trades count each time. Trades are put
+    in order within each hour of a series; the last trade and the last beginning of a
+    burst are carried over from earlier hours on a table with one row per hour.
+    """
+    keys, hour = list(SERIES_KEYS), truncate_ts(F.col("traded_at"), 3600)
+    trade = F.struct("traded_at", "price", "size")
+    rows = valid_trades(trades).select(*keys, hour.alias("_hour"), "traded_at", "price", "size", "side")
+    earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy(*keys, "_hour").agg(F.max(trade).alias("_latest"))
+    hours = hours.select(*keys, "_hour", F.max("_latest").over(earlier).alias("_carried"))
+    in_order = Window.partitionBy(*keys, "_hour").orderBy("traded_at", "price", "size")
+    rows = rows.join(hours, [*keys, "_hour"]).withColumn("_before", F.coalesce(F.lag(trade).over(in_order), F.col("_carried")))
+    pause_ends = F.timestamp_add("SECOND", F.lit(pause_seconds), F.col("_before.traded_at"))
+    begins = F.col("_before").isNull() | (F.col("traded_at") > pause_ends)
+    rows = rows.withColumn("_begin", F.when(begins, F.col("traded_at")))
+
+    begun = rows.groupBy(*keys, "_hour").agg(F.max("_begin").alias("_begin"))
+    begun = begun.select(*keys, "_hour", F.max("_begin").over(earlier).alias("_open"))
+    # A range frame takes in equal trades, of which any may have come first.
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.coalesce(F.max("_begin").over(so_far), F.col("_open"))
+    rows = rows.join(begun, [*keys, "_hour"]).withColumn("start_at", start)
+    before = F.max(F.when(F.col("_begin").isNotNull(), F.col("_before.price")))
+    return rows.groupBy(*keys, "start_at").agg(
+        F.max("traded_at").alias("end_at"), F.count(F.lit(1)).alias("n_trades"), F.sum("size").alias("volume"),
+        F.sum(F.when(F.col("side") == "buy", F.col("size")).otherwise(0.0)).alias("buy_volume"),
+        (F.max(trade)["price"] / before - 1).alias("price_effect"),
+    )
+
+
+def repair_bars(raw: DataFrame, trades: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """One sound bar per series and minute: the delivered one, or one rebuilt from trades.
+
+    The rebuilt bar is taken where none was delivered or where a delivered price is more
+    than ``tolerance`` of the rebuilt one away from it; ``source`` says which it was. Of
+    several delivered bars in a minute the latest counts.
+    """
+    feed = latest_usable_bars(raw).withColumn("minute", truncate_ts(F.col("ts"), 60))
+    feed = feed.groupBy(*MINUTE_KEYS).agg(F.max(F.struct("ts", *BAR_VALUES)).alias("f"))
+    rebuilt = bars_from_trades(trades).select(*MINUTE_KEYS, F.struct(*BAR_VALUES).alias("t"))
+    wrong = F.lit(False)
+    for price in ("open", "high", "low", "close"):
+        wrong = wrong | _differs(price, price, tolerance)
+    rebuild = F.col("t").isNotNull() & (F.col("f").isNull() | wrong)
+    values = [F.when(F.col("_rebuild"), F.col(f"t.{c}")).otherwise(F.col(f"f.{c}")).alias(c) for c in BAR_VALUES]
+    rows = feed.join(rebuilt, list(MINUTE_KEYS), "full").withColumn("_rebuild", rebuild)
+    return rows.select(*MINUTE_KEYS, *values, F.when(F.col("_rebuild"), "trades").otherwise("feed").alias("source"))

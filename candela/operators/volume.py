@@ -34,7 +34,8 @@ def volume_profile(bars: DataFrame, keys=SERIES_KEYS, exact: bool = False, accur
     if exact:
         prof = bars.groupBy(*keys).agg(*_profile_aggs())
         med = lower_median(bars, list(keys), "volume").withColumnRenamed("median", "median_volume")
-        return prof.join(med, list(keys), "left").select(*keys, *_PROFILE_COLUMNS)
+        # Every volume has a median, so no series is lost.
+        return join_series(prof, med, keys).select(*keys, *_PROFILE_COLUMNS)
     med = F.percentile_approx("volume", 0.5, accuracy).alias("median_volume")
     return bars.groupBy(*keys).agg(*_profile_aggs(), med).select(*keys, *_PROFILE_COLUMNS)
 

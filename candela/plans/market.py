@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candela.operators import reports, stats, volume
 from candela.operators.joins import broadcast_if_small
 from candela.sources.parquet import audit_exports, read_back, status_of, write_parquet
-from candela.storage import remove_own_folder, run_folder, stage
+from candela.storage import exists, remove_own_folder, run_folder, stage
 from candela.schema import SERIES_KEYS
 
 # Dataset names of the published analysis, in publication order.
@@ -92,6 +92,53 @@ def publish_instrument_exports(spark: SparkSession, bars: DataFrame, instruments
     return wanted.join(counts, ["symbol", "dataset"], "left").withColumn("status", status_of(F.col("n_rows")))
 
 
+def publish_with_record(spark: SparkSession, bars: DataFrame, instruments: DataFrame, out_dir: str) -> DataFrame:
+    """Publish every instrument's datasets under ``out_dir/exports`` and report what moved since the run before.
+
+    Each run leaves a numbered record under ``out_dir/records``: the rows of each dataset
+    and the newest bar of each series. It is written last and whole, so a run that was cut
+    short leaves none, and the next one compares with the last complete run. Returns one row
+    per symbol and published dataset (see :func:`progress_report`).
+    """
+    bars = stage(spark, bars, run_folder(spark, "published_bars"))
+    audit = publish_instrument_exports(spark, bars, instruments, os.path.join(out_dir, "exports")).filter("status = 'OK'")
+    newest = bars.groupBy("symbol", "venue").agg(F.max("ts").alias("newest")).groupBy("symbol").agg(
+        F.max("newest").alias("newest_bar"), F.map_from_entries(F.collect_list(F.struct("venue", "newest"))).alias("venues")
+    )
+    records = os.path.join(out_dir, "records")
+    done = completed_runs(spark, records)
+    path = os.path.join(records, f"run={len(done)}")
+    audit.select("symbol", "dataset", "n_rows").join(newest, "symbol").write.mode("overwrite").parquet(path)
+    return progress_report(*(spark.read.parquet(p) for p in (path, done[-1] if done else path)), first=not done)
+
+
+def completed_runs(spark: SparkSession, records: str) -> list[str]:
+    """Folders of the complete records under ``records``, oldest first."""
+    found = []
+    while exists(spark, os.path.join(records, f"run={len(found)}", "_SUCCESS")):
+        found.append(os.path.join(records, f"run={len(found)}"))
+    return found
+
+
+def progress_report(record: DataFrame, previous: DataFrame, first: bool = False) -> DataFrame:
+    """Compare a run's record with the one before, to notice a feed that stopped.
+
+    ``status`` is ``new`` for a symbol that the earlier run didn't publish, ``stopped`` if
+    its newest bar is no later than before, else ``moving``. ``stopped_venues`` counts the
+    venues without a later bar, so one silent venue shows while others move. With
+    ``first`` there is no earlier run.
+    """
+    old = previous.filter(F.lit(not first)).select(
+        "symbol", "dataset", F.col("n_rows").alias("previous_rows"), F.col("newest_bar").alias("previous_newest_bar"), F.col("venues").alias("_old")
+    )
+    still = F.filter(F.map_entries("_old"), lambda v: ~F.coalesce(F.try_element_at("venues", v["key"]) > v["value"], F.lit(False)))
+    status = F.when(F.col("_old").isNull(), "new").when(F.col("newest_bar") <= F.col("previous_newest_bar"), "stopped").otherwise("moving")
+    return record.join(old, ["symbol", "dataset"], "left").select(
+        "symbol", "dataset", "n_rows", "previous_rows", "newest_bar", "previous_newest_bar",
+        F.when(F.col("_old").isNull(), 0).otherwise(F.size(still)).cast("long").alias("stopped_venues"), status.alias("status"),
+    )
+
+
 def published_statistics(spark: SparkSession, out_dir: str) -> DataFrame:
     """The statistics published for a single series as ``dataset, period, metric, value``.
 
