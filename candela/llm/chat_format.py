@@ -15,13 +15,14 @@ the generated stretches lie.
 import json
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from hashlib import sha256
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candela.operators.worker_code import ship_package_code
+
 #: Each turn on lines of its own; only what the assistant says is under the loss mask.
 TEMPLATE = (
     "{% for turn in turns %}<turn {{ turn.role | json }}>\n"
@@ -260,7 +261,6 @@ def _step(node) -> Callable[[dict, _Output], None]:
     return generation
 
 
-@lru_cache(maxsize=16)
 def compile_template(template: str) -> Callable[[dict], tuple[str, list[tuple[int, int]]]]:
     """A function from the template's names to the text and its generated spans."""
     run = _render(_fold_body(_parse(template)))
@@ -283,21 +283,22 @@ def format_conversations(turns: DataFrame, template: str = TEMPLATE) -> DataFram
     string, so one conversation must fit in a task's memory.
     """
 
-    def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        compiled = compile_template(template)
+    compiled = compile_template(template)
+    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = [
-                compiled({"turns": [{"role": t["role"] or "", "text": t["text"] or ""} for t in row]}) for row in batch["turns"]
+                compiled({"turns": [{"role": t["role"] or "", "text": t["text"] or ""} for t in row]}) for row in batch.column(1).to_pylist()
             ]
-            yield pd.DataFrame({
-                "conv_id": batch["conv_id"],
-                "formatted": [text for text, _ in done],
-                "spans": [[{"start": a, "end": b} for a, b in marks] for _, marks in done],
-            })
+            spans = pa.array([[{"start": a, "end": b} for a, b in marks] for _, marks in done], span)
+            columns = [batch.column(0), pa.array([text for text, _ in done], pa.string()), spans]
+            yield pa.RecordBatch.from_arrays(columns, names=["conv_id", "formatted", "spans"])
 
+    ship_package_code()
     ids = turns.schema["conv_id"].dataType.simpleString()
     whole = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    return whole.mapInPandas(render, f"conv_id {ids}, formatted string, spans array<struct<start: long, end: long>>")
+    return whole.mapInArrow(render, f"conv_id {ids}, formatted string, spans array<struct<start: long, end: long>>")
 
 
 _TURN = re.compile(r'<turn ("(?:[^"\\]|\\.)*+")>\n(.*?)\n</turn>\n', re.DOTALL)
@@ -316,21 +317,23 @@ def conversation_digests(turns: DataFrame, template: str = TEMPLATE) -> DataFram
     the loss mask with its escapes undone.
     """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch["formatted"], batch["spans"], strict=True):
+            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 turns = read_turns(text)
                 loss = "".join(unescape(text[s["start"] : s["end"]]) for s in spans)
                 rows.append((
                     len(turns), sha256("".join(f"{role}\n{said}\n" for role, said in turns).encode()).hexdigest(),
                     len(loss), sha256(loss.encode()).hexdigest(), len(text),
                 ))
-            out = pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
-            out.insert(0, "conv_id", batch["conv_id"])
-            yield out
+            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["conv_id", *names])
 
     ids = turns.schema["conv_id"].dataType.simpleString()
-    return format_conversations(turns, template).mapInPandas(
+    return format_conversations(turns, template).mapInArrow(
         read, f"conv_id {ids}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )

@@ -8,6 +8,7 @@ it that is neither an aside nor mostly links.
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from html import unescape
 
@@ -15,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candela.operators.worker_code import ship_package_code
+
 #: Elements that never hold article text.
 DROPPED_TAGS = frozenset(
     "script style noscript template head title svg canvas iframe object nav footer aside form button select textarea "
@@ -25,12 +28,14 @@ DROPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts sponsor sponsored promo promotion banner sidebar menu nav navbar "
     "navigation breadcrumb breadcrumbs footer header masthead comment comments disqus respond cookie cookies consent "
     "notice notices gdpr popup modal overlay newsletter subscribe signup login share sharing social related "
-    "recommended search complementary contentinfo alert toolbar pagination".split()
+    "recommended search complementary contentinfo alert toolbar pagination adsbygoogle".split()
 )
-#: Words that leave a name's meaning as it is: "site-footer" is a footer, "has-sidebar" no sidebar.
+#: Words that say what an element has or is about, not what it is: "has-sidebar" is no sidebar.
+DESCRIBING_WORDS = frozenset("has have with without no not hide show category tag topic about format".split())
+#: Words that may follow the one that says what an element is: "comments-area" holds comments.
 PLAIN_WORDS = frozenset(
     "site global main primary secondary top bottom left right wrapper wrap container inner outer area list box block section "
-    "widget widgets bar button buttons link links icons item items slot unit panel posts articles stories mobile desktop".split()
+    "widget widgets bar button buttons link links icons item items slot unit panel posts articles stories content mobile desktop".split()
 )
 #: Dropped elements with these tags or names never hold the article, however long they are.
 NEVER_ARTICLE = (DROPPED_TAGS - {"form"}) | frozenset(
@@ -57,6 +62,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _WORDS = re.compile(r"[^\W\d_]{2,}")
+#: Names such as "commentlist", and the first word of each.
+_RUN_TOGETHER = {name + word: name for name in sorted(DROPPED_NAMES) if len(name) > 3 for word in sorted(PLAIN_WORDS)}
 
 
 class Node:
@@ -71,12 +78,15 @@ class Node:
 
 
 def _aside_name(value: str, in_article: str) -> str:
-    """The name in a class, id or role that marks an aside. Every word of a name counts, not one alone."""
+    """The name in a class, id or role that marks an aside: its last word that isn't a plain one."""
     for name in value.split():
-        words = set(_WORDS.findall(name))
-        marks = words & DROPPED_NAMES
-        if marks and words - marks <= PLAIN_WORDS and not (in_article and marks == {"header"}):
-            return min(marks, key=lambda w: (w not in NEVER_ARTICLE, w))
+        words = _WORDS.findall(name)
+        if DESCRIBING_WORDS.intersection(words):
+            continue
+        last = next((w for w in reversed(words) if w not in PLAIN_WORDS), "")
+        mark = last if last in DROPPED_NAMES else _RUN_TOGETHER.get(last)
+        if mark and not (in_article and mark == "header"):
+            return mark
     return ""
 
 
@@ -105,6 +115,17 @@ def _aside(tag: str, attributes: str, in_article: str) -> str:
 def parse(html: str) -> Node:
     """The element tree of a page; unclosed and stray tags are tolerated."""
     root = here = Node("html", None)
+    open_: Counter[str] = Counter()
+
+    def leave(node: Node) -> Node:
+        """End all elements up to ``node``."""
+        at = here
+        while at is not node:
+            open_[at.tag] -= 1
+            at = at.parent
+        open_[node.tag] -= 1
+        return node.parent
+
     at = 0
     while at < len(html):
         m = _MARKUP.search(html, at)
@@ -118,19 +139,21 @@ def parse(html: str) -> Node:
             continue
         tag = m[2].lower()
         if m[1]:
-            up = here
-            while up and up.tag != tag:
-                up = up.parent
-            here = up.parent if up and up.parent else here
+            if open_[tag]:
+                up = here
+                while up.tag != tag:
+                    up = up.parent
+                here = leave(up)
             continue
         if tag in ("html", "body"):
             continue
         closes = CLOSED_BY.get(tag, {"p"} if tag in BLOCKS else set())
+        closes = {c for c in closes if open_[c]}
         up = here
         while closes and up.parent and up.tag not in closes and (up.tag not in SCOPES):
             up = up.parent
-        if up.tag in closes and up.parent:
-            here = up.parent
+        if up.tag in closes:
+            here = leave(up)
         if tag in VOID:
             here.children.append(Node(tag, here))
             continue
@@ -141,6 +164,7 @@ def parse(html: str) -> Node:
             at = end.end() if end else len(html)
         elif not m[3].endswith("/>") or tag in BLOCKS:
             here = node
+            open_[tag] += 1
     return root
 
 
@@ -308,6 +332,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
             texts = pa.array([main_text(h.as_py() or "") for h in batch.column(2)], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], names=["page_id", "url", "text"])
 
+    ship_package_code()
     kinds = {c: pages.schema[c].dataType.simpleString() for c in ("page_id", "url")}
     out = pages.select("page_id", "url", F.col("html").cast("string")).mapInArrow(
         extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string"

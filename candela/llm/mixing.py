@@ -107,7 +107,7 @@ def mix_documents(
     entries of a mixing plan, so it stays small while the documents grow.
     """
     spark = docs.sparkSession
-    words = F.coalesce(F.size(F.array_remove(F.split("text", WHITE_SPACE), "")), F.lit(0)).cast("long")
+    words = (F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), WHITE_SPACE), ""))).cast("long")
     rows = docs.select("doc_id", F.array_distinct(sources).alias("pattern"), words.alias("size"), *keep)
     rows = stage(spark, rows.withColumn("name", F.to_json("pattern", {"ignoreNullFields": "false"})), run_folder(spark, "mixing"))
     sums = rows.groupBy("name").agg(F.first("pattern").alias("pattern"), F.sum("size").alias("size"), F.count("*").alias("n")).collect()

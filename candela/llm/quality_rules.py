@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.words import byte_set, slices, windows
+from candela.operators.worker_code import ship_package_code
 from candela.storage import run_folder, stage
 
 _SYMBOLS = byte_set(b"#*$%&|<>")
@@ -76,6 +77,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def document_measures(docs: DataFrame, host: str = "source") -> DataFrame:
     """Length, symbol and repetition figures of each text, with its ``host``."""
+    ship_package_code()
     ids = docs.schema["doc_id"].dataType.simpleString()
     hosts = docs.schema[host].dataType.simpleString()
     return docs.select("doc_id", F.col(host).alias("host"), F.col("text").cast("string")).mapInArrow(

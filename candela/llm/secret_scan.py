@@ -8,13 +8,14 @@ match ends, and small automata of that rule alone then measure the whole match.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candela.operators.worker_code import ship_package_code
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -256,7 +257,7 @@ class Scanner:
         self.rules = rules
         threads, ends = _Threads(), {}
         start = threads.new()
-        self.heads, self.wholes, self.backs = [], [], []
+        self.heads, self.wholes, self.backs, self.next = [], [], [], []
         for k, rule in enumerate(rules):
             head, body = (_Parser(p, rule.any_case).either() for p in (rule.head, rule.body))
             whole = ("then", [head, body])
@@ -266,6 +267,10 @@ class Scanner:
             self.heads.append(_measure(head))
             self.wholes.append(_measure(whole))
             self.backs.append(_measure(_backwards(whole)))
+            alone = _Threads()
+            begin = alone.new()
+            table, accepts = _deterministic(alone, begin, {alone.add(whole, begin): 0}, anywhere=True)
+            self.next.append((table.ravel().tolist(), (accepts > 0).tolist()))
         table, accepts = _deterministic(threads, start, ends, anywhere=True)
         # States that end a match come last, so that one comparison finds them.
         order = np.argsort(accepts > 0, kind="stable")
@@ -276,8 +281,14 @@ class Scanner:
         self.ends = [[k for k in range(len(rules)) if a >> k & 1] for a in accepts[order]]
 
     def spans(self, data: bytes) -> list[tuple[int, int, int]]:
-        """Byte spans ``(start, rule, end)`` of all matches, leftmost and longest, by rule not overlapping."""
+        """Byte spans ``(start, rule, end)`` of all matches, leftmost and longest, by rule not overlapping.
+
+        After a match, the common automaton may still follow one that began inside it. The
+        rule's own automaton, started afresh where the match ended, then tells which ends are
+        new; it reads each byte once at most.
+        """
         found, done = [], [0] * len(self.rules)
+        own = [(0, 0)] * len(self.rules)
         table, state, ending = self.table, self.start, self.ending
         for at, byte in enumerate(data):
             state = table[state + byte]
@@ -285,22 +296,23 @@ class Scanner:
                 for k in self.ends[state >> 8]:
                     if at < done[k]:
                         continue
+                    if done[k]:
+                        (moves, accepts), (inside, read) = self.next[k], own[k]
+                        for b in data[read : at + 1]:
+                            inside = moves[inside * 256 + b]
+                        own[k] = (inside, at + 1)
+                        if not accepts[inside]:
+                            continue
                     start = self.backs[k].longest(data, at + 1, done[k], -1)
                     if start is None:
                         continue
                     end = self.wholes[k].longest(data, start, len(data), 1)
-                    done[k] = end
+                    done[k], own[k] = end, (0, end)
                     if end - self.heads[k].longest(data, start, end, 1) >= self.rules[k].least:
                         found.append((start, k, end))
         return sorted(found)
 
 
-@lru_cache(maxsize=4)
-def scanner(rules: tuple[Rule, ...]) -> Scanner:
-    """The compiled rules, made once in each Python worker."""
-    return Scanner(rules)
-
-
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """One row per document with ``found``: an array of ``kind, start, end``.
 
@@ -309,8 +321,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     are scanned once each; other columns are ignored.
     """
 
+    compiled = Scanner(rules)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compiled = scanner(rules)
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
             rows = []
@@ -323,6 +336,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
                 rows.append(row)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)], names=["doc_id", "found"])
 
+    ship_package_code()
     ids = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
         scan, f"doc_id {ids}, found array<struct<kind: string, start: long, end: long>>"

@@ -20,11 +20,18 @@ RACKS_PER_REGION = 2
 Tree = list[list[list[float]]]
 
 
-def regular_tree(n_shards: int) -> Tree:
-    """Equal shards in full regions; each shard left over has its own region."""
+def regular_tree(n_shards: int, begun_with: int | None = None) -> Tree:
+    """Equal shards: those that the store was begun with in full regions, each later one in its own.
+
+    A store that keeps to the number it was ``begun_with`` (all its shards by default)
+    grows by one shard at a time into the tree for one more. Below that number every
+    shard has its own region.
+    """
+    begun_with = begun_with or n_shards
     per_region = SHARDS_PER_RACK * RACKS_PER_REGION
-    full = [[[1.0] * SHARDS_PER_RACK for _ in range(RACKS_PER_REGION)] for _ in range(n_shards // per_region)]
-    return full + [[[1.0]] for _ in range(n_shards % per_region)]
+    regions = begun_with // per_region if n_shards >= begun_with else 0
+    full = [[[1.0] * SHARDS_PER_RACK for _ in range(RACKS_PER_REGION)] for _ in range(regions)]
+    return full + [[[1.0]] for _ in range(n_shards - regions * per_region)]
 
 
 def with_new_shard(tree: Tree, weight: float = 1.0) -> Tree:
@@ -75,7 +82,7 @@ def place(rows: DataFrame, key: str, tree: Tree, prefix: str = "") -> DataFrame:
     return rows.withColumn(shard, _below(_array(first), F.col(region), F.col(rack)) + leaf)
 
 
-def shard_documents(docs: DataFrame, n_shards: int = 24) -> DataFrame:
+def shard_documents(docs: DataFrame, n_shards: int = 24, begun_with: int = 24) -> DataFrame:
     """One row per document with its shard and its gapless slot in that shard.
 
     ``size`` is the text's UTF-8 length plus 8 and ``text_crc32`` its checksum
@@ -87,7 +94,7 @@ def shard_documents(docs: DataFrame, n_shards: int = 24) -> DataFrame:
     rows = docs.select(
         "doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
     )
-    tree = regular_tree(n_shards)
+    tree = regular_tree(n_shards, begun_with)
     rows = place(rows, "doc_id", tree)
     rows = running_totals(rows, "shard", F.col("doc_id"), F.lit(1), ["doc_id", "size", "text_crc32"], docs.count())
     rows = place(rows, "doc_id", with_new_shard(tree), "grown_")

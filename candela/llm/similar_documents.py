@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from candela.llm.components import connected_components
 from candela.llm.signature_tree import similar_groups
 from candela.llm.words import Texts, mix, slices, windows
+from candela.operators.worker_code import ship_package_code
 from candela.storage import run_folder, stage
 
 SHINGLE = 5
@@ -86,6 +87,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     and no links. Repeated rows are equal texts. Rows without an id get the component
     of equal texts but link nothing themselves. Other columns are ignored.
     """
+    ship_package_code()
     spark = docs.sparkSession
     folder = run_folder(spark, "similar_documents")
     ids = docs.schema["doc_id"].dataType.simpleString()

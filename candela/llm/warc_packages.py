@@ -22,8 +22,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candela.operators.joins import broadcast_if_small
+from candela.operators.worker_code import ship_package_code
 from candela.storage import run_folder, stage
 
+#: Most tasks that read packages; each then reads several runs of records.
+READ_TASKS = 20_000
+
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 PACKAGE_BYTES = 256_000_000
 READ_BYTES = 8_000_000
@@ -97,8 +102,11 @@ def write_packages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
         rows.filter(F.octet_length("payload") >= least_bytes).groupBy("digest")
         .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n")
     )
+    # Few enough repeats are sent to the pages, so that the payloads stay where they are.
+    copies = broadcast_if_small(stage(pages.sparkSession, copies, run_folder(pages.sparkSession, "repeated_payloads")))
     refers_to = F.when(F.col("page_id") != F.col("original"), F.col("original"))
     records = rows.join(copies, "digest", "left").select("page_id", "url", "payload", refers_to.alias("refers_to"))
+    ship_package_code()
     written = records.mapInArrow(lambda batches: _write(folder, batches), "path string")
     return stage(pages.sparkSession, written, run_folder(pages.sparkSession, "packages"))
 
@@ -222,8 +230,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
     runs of records are dealt to tasks, which range-read them. Revisits have no
     payload. An empty list of packages gives no rows.
     """
+    ship_package_code()
     runs = packages.select("path").mapInArrow(_locate, "path string, start long, end long, lengths array<long>")
     runs = stage(packages.sparkSession, runs, run_folder(packages.sparkSession, "package_runs"))
     kinds = "record_id string, url string, record_type string, refers_to string, payload_digest string, payload_bytes long"
     # A run is a small row that stands for megabytes, so tasks are set by number, not by size.
-    return runs.repartition(max(1, runs.count()), "path", "start").mapInArrow(_fetch, f"{kinds}, payload binary")
+    return runs.repartition(min(max(1, runs.count()), READ_TASKS), "path", "start").mapInArrow(_fetch, f"{kinds}, payload binary")

@@ -120,6 +120,22 @@ def test_sharding(spark):
     assert {r["size"] for r in rows if r.doc_id == 1} == {10} and 60 < sum(r.grown_shard == 24 for r in rows) < 200
 
 
+@pytest.mark.parametrize("n", [7, 24, 31])
+def test_growing_by_a_shard_gives_the_placement_for_one_more(spark, n):
+    docs = _docs(spark, [f"t{i}" for i in range(2000)])
+    grown = {r.doc_id: r.grown_shard for r in sharding.shard_documents(docs, n).collect()}
+    assert grown == {r.doc_id: r.shard for r in sharding.shard_documents(docs, n + 1).collect()}
+
+
+def test_null_text_has_no_words_without_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        rows = mixing.mix_documents(_docs(spark, [None, "a b", ""]), F.array("source")).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert {r.doc_id: r["size"] for r in rows} == {0: 0, 1: 2, 2: 0}
+
+
 def test_heavier_shard_moves_documents_only_into_its_subtree(spark):
     tree, docs = sharding.regular_tree(16), spark.range(3000).withColumnRenamed("id", "doc_id")
     heavier = [[list(rack) for rack in region] for region in tree]

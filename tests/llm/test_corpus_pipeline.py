@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from candela.storage import RUN_FOLDERS, exists
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -42,3 +43,22 @@ def test_mix_takes_documents_without_ids_one_by_one(spark):
     rows = [(None, _text(f"{s}{i}x"), s) for s, n in (("a", 20), ("b", 60)) for i in range(n)]
     mixed = corpus_pipeline.mix_sources(spark, _docs(spark, rows), "").groupBy("source").count().collect()
     assert {r["source"]: r["count"] for r in mixed} == {"a": 40, "b": 80}
+
+
+def test_run_leaves_only_its_result(spark, tmp_path):
+    rows = [(i, _text(f"d{i}x"), f"s{i % 3}") for i in range(60)] + [(100, _text("d7x"), "s0"), (101, _text("q", 20), "s1"), (102, "short", "s1")]
+    _docs(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, _text("q", 20))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    earlier = set(RUN_FOLDERS)
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    kept = found.select("doc_id").distinct().collect()
+    assert {r.doc_id for r in kept} <= set(range(60)) and len(kept) > 20
+    assert found.columns == ["doc_id", "text", "lang", "source", "n_chars", "region", "rack", "shard"]
+    left = [f for f in RUN_FOLDERS if f not in earlier and exists(spark, f)]
+    assert len(left) == 1 and all(left[0] in f for f in found.inputFiles())
+
+
+def test_run_on_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

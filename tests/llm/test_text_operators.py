@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zipfile
 from hashlib import sha256
 
@@ -73,7 +74,7 @@ def test_secret_spans_equal_regular_expressions():
     # Fragments made up for the test; none is a real credential.
     parts = ["token", "TOKEN", "api_key", "secret", "=", ":", " ", '"', "==", "AKIA", "AKIAAKIA", "ABCDEFGH1234", "abcdef0123456789", "zz=", "value12345", "é"]
     named = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
-    rng, scan = random.Random(3), secret_scan.scanner(secret_scan.RULES)
+    rng, scan = random.Random(3), secret_scan.Scanner(secret_scan.RULES)
     for _ in range(4000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 14)))
         expected = [(m.start(), 0, m.end()) for m in named.finditer(text) if len(m[2]) >= 8]
@@ -84,6 +85,16 @@ def test_secret_spans_equal_regular_expressions():
         assert found == sorted(expected), text
 
 
+def test_scanning_takes_time_in_proportion():
+    # Made up for the test: a credential inside another, then a long run that could belong to either.
+    scanner, text = secret_scan.Scanner(secret_scan.RULES), b"password=token= " + b"x" * 300_000
+    began = time.perf_counter()
+    plain = scanner.spans(b"x y " * 75_000)
+    middle = time.perf_counter()
+    found = scanner.spans(text)
+    assert plain == found == [] and time.perf_counter() - middle < 20 * (middle - began) + 1
+
+
 def test_secret_report_rows(spark):
     # Made-up values in the shape of credentials.
     docs = spark.createDataFrame([(1, "é token=abcdefgh1 x", "s", ""), (2, None, "s", ""), (2, "", "s", "")], DOCS)
@@ -153,6 +164,30 @@ def test_all_parts_of_an_article_without_its_own_element(html, text):
     assert html_extraction.main_text(html).split("\n") == [t.strip() for t in text]
 
 
+@pytest.mark.parametrize("name", [
+    "user-comments", "reader-comments", "post-comments", "article-comments", "commentlist", "fb-comments", "adsbygoogle", "google-ad",
+    "article-advert", "sponsored-content", "entry-footer", "page-footer", "post-navigation",
+])
+def test_last_word_of_a_name_marks_an_aside(name):
+    aside = f'<div class="{name}"><p>Not part of it, of course.</p></div>'
+    article = "<article><p>First, a long enough sentence.</p>{}<p>Second, another long sentence.</p></article>"
+    text = "First, a long enough sentence.\nSecond, another long sentence."
+    assert html_extraction.main_text(f"<body>{article.format(aside)}</body>") == text
+    assert html_extraction.main_text(f"<body>{article.format('')}{aside}</body>") == text
+
+
+def test_stray_end_tags_cost_little():
+    began = time.perf_counter()
+    assert html_extraction.main_text("<b>" * 50_000 + "text" + "</i>" * 100_000) == "text"
+    assert time.perf_counter() - began < 10
+
+
+def test_ids_stay_exact_beside_a_missing_one(spark):
+    rows = [(i, 0, "user", "hi") for i in (None, 2**60 + 1, 2**60 + 3)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert {r.conv_id for r in chat_format.conversation_digests(turns).collect()} == {None, 2**60 + 1, 2**60 + 3}
+
+
 def test_extracted_rows(spark):
     pages = spark.createDataFrame([(1, None, "<p>é"), (1, "u", None)], "page_id long, url string, html string")
     assert {tuple(r) for r in html_extraction.extract_articles(pages).collect()} == {(1, None, "é", 1), (1, "u", "", 0)}
