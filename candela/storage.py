@@ -35,9 +35,14 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[key]
 
 
+#: Folders that :func:`run_folder` has named in this process, oldest first.
+RUN_FOLDERS: list[str] = []
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
-    return os.path.join(shared_root(spark), "candela", f"{job}-{uuid.uuid4().hex[:12]}")
+    RUN_FOLDERS.append(os.path.join(shared_root(spark), "candela", f"{job}-{uuid.uuid4().hex[:12]}"))
+    return RUN_FOLDERS[-1]
 
 
 def stage(spark: SparkSession, df, folder: str):
