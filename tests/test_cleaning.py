@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from candela.functions.time import epoch_to_ts
 from candela.operators import cleaning, stats, volume
+from candela.operators.drawdown import worst_drawdown
 from candela.operators.indicators import with_indicators
+from candela.operators.median_bands import rolling_median_bands
+from candela.operators.patterns import price_patterns
 from candela.operators.quantiles import lower_median
 from candela.plans.clean import clean_bars, enrich
 from candela.sources.csv_lines import csv_rejected_lines, read_bars_csv
-from candela.schema import RAW_SCHEMA
+from candela.schema import RAW_SCHEMA, SERIES_KEYS
+from tests.compare import assert_same_rows, spark_rows
 from tests.helpers import bars_from_closes, with_calendar_columns
 
 # Made-up export file with deliberately broken lines.
@@ -197,3 +201,29 @@ def test_one_series_without_venue_and_symbol(spark):
     assert bars.count() == 99 and bars.columns[0] == "ts"
     assert with_indicators(bars, keys=(), tail=5).count() == 5
     assert volume.volume_bounds(bars, keys=()).first()["n_inside"] == 99
+
+
+def test_bars_whose_time_spark_cannot_hold_keep_their_indicators(spark):
+    rows = [("V", "S", 1.7e9 + 60 * i, 1.0 + i, 2.0 + i, 0.5 + i, 1.0 + i, 3.0, None) for i in range(5)]
+    # A time given in microseconds by mistake.
+    rows.append(("V", "S", 1.7e15, 3.0, 3.0, 3.0, 3.0, 3.0, None))
+    bars = clean_bars(spark.createDataFrame(rows, RAW_SCHEMA))
+    found = with_indicators(bars).orderBy("ts").collect()
+    assert len(found) == bars.count() == 6
+    assert found[0]["ts"] is None and found[0]["sma_7"] == 3
+
+
+@pytest.mark.parametrize("n", [1, 120])
+def test_operators_take_a_single_series_without_keys(spark, n):
+    closes = [10 + i % 7 for i in range(n)]
+    keyed = with_calendar_columns(bars_from_closes(spark, closes, volumes=range(1, n + 1)))
+    single = keyed.drop("venue", "symbol")
+    operators = [
+        lambda b, k: volume.volume_profile(b, k, exact=True), volume.volume_bounds, volume.volume_price_correlation, worst_drawdown,
+        lambda b, k: rolling_median_bands(b, keys=k), lambda b, k: price_patterns(b, keys=k),
+        lambda b, k: volume.volume_by_weekday(b, k, exact=True),
+    ]
+    for operator in operators:
+        alone, one = operator(single, ()), operator(keyed, SERIES_KEYS).drop("venue", "symbol")
+        assert alone.dtypes == one.dtypes
+        assert_same_rows(spark_rows(alone), spark_rows(one), rtol=1e-12)
