@@ -18,7 +18,7 @@ from candela.plans import incremental, ingest, market
 from candela.plans.clean import clean_bars as _clean
 from candela.plans.clean import write_quarantine
 from candela.schema import BAR_VALUES
-from candela.storage import job_folder, stage
+from candela.storage import job_folder, run_folder, stage
 from candela.sources import csv_lines
 from candela.sources.tables import read_csv_lines, read_instruments, read_minute_bars, read_quotes, read_trades, read_venues
 
@@ -373,8 +373,9 @@ def csv_rejected_lines(spark, data_dir):
 
 
 def load_clean_bars(spark, data_dir):
-    parsed = csv_lines.read_bars_csv(read_csv_lines(spark, data_dir))
-    return _clean(parsed.drop("file_name", "line_no"))
+    parsed = csv_lines.read_bars_csv(read_csv_lines(spark, data_dir)).drop("file_name", "line_no")
+    # Cleaning reads the bars twice; the lines are parsed once.
+    return _clean(stage(spark, parsed, run_folder(spark, "parsed_bars")))
 
 
 def ingest_csv_exports(spark, data_dir):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.schema import SERIES_KEYS
+from candela.storage import run_folder, stage
 
 #: Days whose mean range makes up a feature; None stands for the whole past.
 SPANS = (1, 5, 22, None)
@@ -34,7 +35,7 @@ def daily_volatility_forecast(daily: DataFrame, start: dt.date = dt.date(2025, 1
     which keeps single wild days from ruling the fit. Without days to learn from,
     the forecast is the mean of the series' past.
     """
-    rows = past_ranges(daily, keys)
+    rows = stage(daily.sparkSession, past_ranges(daily, keys), run_folder(daily.sparkSession, "past_ranges"))
     features = [f"past_{n or 'all'}" for n in SPANS]
     known = rows.filter(F.col("day") < F.lit(start)).select(*(F.sqrt(c).alias(c) for c in ("actual", *features)))
     forecast = F.col("past_all")
