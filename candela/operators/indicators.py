@@ -125,20 +125,13 @@ def blocked_apply(
     rows back. Returns the columns of ``bars``, ``out_columns``, ``_pos`` and
     ``_block``. ``tail`` restricts the rows produced (values are still
     computed over the whole history): an int ``n`` keeps each series' newest
-    ``n`` rows, ``"latest_year"`` its greatest calendar year; blocks owning
-    none of those rows are pruned before the shuffle.
+    ``n`` rows, ``"latest_year"`` its greatest calendar year; bars before those
+    rows and their warm-up are dropped before the first shuffle.
     """
     keys = tuple(keys)
-    lay = S.layout(bars, keys, SERIES_ORDER, bucket_seconds)
-    min_pos = None
-    if tail == "latest_year":
-        min_pos = S.latest_year_start(lay)
-    elif isinstance(tail, int):
-        min_pos = S.latest_rows_start(lay, tail)
-    elif tail is not None:
-        raise ValueError(f"unknown tail {tail!r}")
-    rows = S.blocked_rows(lay, reach, block_rows, min_pos)
-    out = S.own_rows(passes(rows, keys), min_pos, keys)
+    lay = S.layout(bars, keys, SERIES_ORDER, bucket_seconds, tail, reach)
+    rows = S.blocked_rows(lay, reach, block_rows, lay.min_position)
+    out = S.own_rows(passes(rows, keys), lay.min_position, keys)
     return out.select(*bars.columns, *out_columns, "_pos", "_block")
 
 

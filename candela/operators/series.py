@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from candela.functions.time import epoch, ts_seconds
 from candela.operators.joins import join_series
 from candela.schema import SERIES_KEYS, SERIES_ORDER
+from candela.storage import run_folder, stage
 
 DEFAULT_BLOCK_ROWS = 50_000
 DEFAULT_BUCKET_SECONDS = 3600
@@ -51,13 +52,15 @@ class SeriesLayout:
 
     ``tuples``: keys, order columns, other columns, ``_copies``, ``_start``.
     ``buckets``: keys, ``_bucket``, ``_bucket_rows``, ``_bucket_start``,
-    ``_bucket_time`` (start of the bucket) and ``_series_rows``.
+    ``_bucket_time`` (start of the bucket) and ``_series_rows``. With a tail,
+    ``min_position`` has each series' first position asked for (``_min_pos``).
     """
 
     tuples: DataFrame
     buckets: DataFrame
     keys: tuple
     order: tuple
+    min_position: DataFrame | None = None
 
 
 def layout(
@@ -65,25 +68,23 @@ def layout(
     keys=SERIES_KEYS,
     order=SERIES_ORDER,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    tail: str | int | None = None,
+    reach: int = 0,
 ) -> SeriesLayout:
     """Give every distinct row of each series its start position in series order.
 
     ``order[0]`` must be a ``TIMESTAMP_NTZ``; other columns of ``bars`` must be
     functions of ``keys`` and ``order`` (they are carried along with the tuple).
+
+    With ``tail`` (see :func:`tail_start`) only the end of each series is laid out:
+    the bucket totals tell where the rows asked for and ``reach`` rows before them
+    begin, and older rows are dropped as they are read, before any shuffle.
     """
     if bucket_seconds <= 0 or 86400 % bucket_seconds:
         raise ValueError("bucket_seconds must divide a day")
     keys, order = tuple(keys), tuple(order)
     extra = [c for c in bars.columns if c not in keys and c not in order]
     bucket = F.coalesce(F.floor(ts_seconds(F.col(order[0])) / F.lit(bucket_seconds)), F.lit(UNTIMED_BUCKET))
-    # Other columns are functions of keys and order: any row of a group has them, and
-    # Catalyst drops those that nobody reads.
-    tuples = bars.groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("_copies"), *(F.first(c).alias(c) for c in extra))
-    tuples = tuples.withColumn("_bucket", bucket)
-
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    tuples = tuples.withColumn("_offset", F.coalesce(F.sum("_copies").over(in_bucket), F.lit(0)))
-
     # Bucket totals straight from the rows: the map-side partial aggregate
     # leaves about one row per series and bucket to shuffle.
     per_bucket = bars.groupBy(*keys, bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_bucket_rows"))
@@ -98,11 +99,27 @@ def layout(
         F.timestamp_add("SECOND", F.col("_bucket") * F.lit(bucket_seconds), epoch()).alias("_bucket_time"),
     )
 
+    min_position = None
+    if tail is not None:
+        # Both tables are staged, so that their measured sizes decide how they are joined.
+        buckets = stage(bars.sparkSession, buckets, run_folder(bars.sparkSession, "bucket_totals"))
+        start = stage(bars.sparkSession, tail_start(buckets, keys, tail, reach), run_folder(bars.sparkSession, "tail_start"))
+        min_position = start.drop("_since")
+        bars = join_series(bars, start, keys).filter(bucket >= F.col("_since")).drop("_since", "_min_pos")
+
+    # Other columns are functions of keys and order: any row of a group has them, and
+    # Catalyst drops those that nobody reads.
+    tuples = bars.groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("_copies"), *(F.first(c).alias(c) for c in extra))
+    tuples = tuples.withColumn("_bucket", bucket)
+
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    tuples = tuples.withColumn("_offset", F.coalesce(F.sum("_copies").over(in_bucket), F.lit(0)))
+
     positioned = tuples.join(buckets.select(*keys, "_bucket", "_bucket_start"), [*keys, "_bucket"])
     positioned = positioned.withColumn("_start", F.col("_bucket_start") + F.col("_offset")).drop(
         "_bucket_start", "_offset", "_bucket"
     )
-    return SeriesLayout(positioned, buckets, keys, order)
+    return SeriesLayout(positioned, buckets, keys, order, min_position)
 
 
 def blocked_rows(
@@ -147,24 +164,24 @@ def last_rows(keys, n: int):
     return block_window(keys).rowsBetween(1 - n, 0)
 
 
-def latest_rows_start(lay: SeriesLayout, n: int) -> DataFrame:
-    """Per series, the first position of its newest ``n`` rows (``keys, _min_pos``)."""
-    per_series = lay.buckets.groupBy(*lay.keys).agg(F.max("_series_rows").alias("_rows"))
-    return per_series.select(*lay.keys, F.greatest(F.lit(0).cast("long"), F.col("_rows") - n).alias("_min_pos"))
-
+def tail_start(buckets: DataFrame, keys, tail: str | int, reach: int) -> DataFrame:
+    """Per series, where its last rows begin: ``_min_pos`` and the bucket ``_since``.
 
-def latest_year_start(lay: SeriesLayout) -> DataFrame:
-    """Per series, the first position of its greatest calendar year (``keys, _min_pos``).
-
-    Buckets divide days evenly, so no bucket straddles a year boundary.
+    ``tail`` is a number of rows or ``"latest_year"``, the greatest calendar year
+    (buckets divide days evenly, so none straddles two years). ``_since`` is the bucket
+    holding the row ``reach`` rows before ``_min_pos``.
     """
-    b = lay.buckets.withColumn("_year", F.year("_bucket_time"))
-    top = b.groupBy(*lay.keys).agg(F.max("_year").alias("_year"))
-    return (
-        b.join(top, [*lay.keys, "_year"])
-        .groupBy(*lay.keys)
-        .agg(F.min("_bucket_start").alias("_min_pos"))
-    )
+    if tail == "latest_year":
+        years = buckets.withColumn("_year", F.year("_bucket_time")).filter(F.col("_year").isNotNull())
+        per_year = years.groupBy(*keys, "_year").agg(F.min("_bucket_start").alias("_start"))
+        first = per_year.groupBy(*keys).agg(F.max(F.struct("_year", "_start"))["_start"].alias("_min_pos"))
+    elif isinstance(tail, int):
+        rows = F.max("_series_rows") - F.lit(tail)
+        first = buckets.groupBy(*keys).agg(F.greatest(F.lit(0).cast("long"), rows).alias("_min_pos"))
+    else:
+        raise ValueError(f"unknown tail {tail!r}")
+    needed = F.col("_bucket_start") <= F.greatest(F.lit(0).cast("long"), F.col("_min_pos") - F.lit(reach))
+    return join_series(buckets, first, keys).filter(needed).groupBy(*keys, "_min_pos").agg(F.max("_bucket").alias("_since"))
 
 
 def own_rows(rows: DataFrame, min_position: DataFrame | None, keys) -> DataFrame:
