@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import cleaning, correlation, listings, quality, ranking, reports, rollups, smoothing, stats, trades, volume
-from candela.operators import as_of, backtest, drawdown, forecast, lead_lag, median_bands, patterns, regimes, tree, tuning
+from candela.operators import as_of, backtest, drawdown, forecast, lead_lag, median_bands, patterns, regimes, similar_moves, tree, tuning
 from candela.operators import market_index as index
 from candela.operators import indicators as ind
 from candela.operators.indicators import with_indicators, with_price_change
@@ -340,6 +340,10 @@ def market_index(spark, data_dir):
     return index.market_index(_bars(spark, data_dir))
 
 
+def similar_price_moves(spark, data_dir):
+    return similar_moves.similar_price_moves(rollups.daily_bars(_bars(spark, data_dir)))
+
+
 def venue_lead_lag(spark, data_dir):
     return lead_lag.venue_lead_lag(_bars(spark, data_dir))
 

@@ -4,11 +4,14 @@ import math
 import os
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from candela import jobs
 from candela.operators.lead_lag import venue_lead_lag
+from candela.operators.similar_moves import similar_price_moves
 from candela.operators.tuning import SETTINGS, tune_rsi_rule
+from candela.storage import stage
 from tests.conftest import data_root
 from tests.helpers import BASE, bars_from_closes
 
@@ -83,3 +86,38 @@ def test_a_venue_that_follows_three_minutes_later(spark):
     found = {(r.venue_a, r.venue_b): r for r in venue_lead_lag(first.union(second).union(still), max_lag=30).collect()}
     assert (found["A", "B"].lag_minutes, found["A", "B"].leader) == (3, "A") and found["A", "B"].agreement > 50_000
     assert tuple(found["A", "C"])[3:] == (0, 0, 0, None)
+
+
+def _stretches(closes):
+    """Standard scores of the logarithms of 30 closes from each start; none where nothing moves."""
+    scores = []
+    for i in range(len(closes) - 29):
+        logs = np.log(closes[i:i + 30])
+        scores.append((logs - logs.mean()) / logs.std() if len(set(closes[i:i + 30])) > 1 else np.full(30, np.nan))
+    return np.array(scores)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_similar_moves_equal_comparing_all_stretches(spark, tmp_path, dataset):
+    daily = jobs.daily_bars_rollup(spark, os.path.join(data_root(), dataset))
+    # Copies of a series tie in every stretch; a flat one is like none.
+    one = daily.filter("venue = 'XHUB'").limit(200)
+    daily = daily.unionByName(one.selectExpr("'COPY' as venue", "symbol", "day", "open", "high", "low", "close * 3 as close", "volume", "n_bars"))
+    daily = daily.unionByName(one.selectExpr("'FLAT' as venue", "symbol", "day", "open", "high", "low", "7D as close", "volume", "n_bars"))
+    daily = stage(spark, daily, str(tmp_path / "daily"))
+    series = defaultdict(list)
+    for r in daily.orderBy("day").collect():
+        series[r.venue, r.symbol].append((r.day, r.close))
+    names = sorted(k for k, rows in series.items() if len(rows) >= 30)
+    scores = {k: _stretches([c for _, c in series[k]]) for k in names}
+    expected = {}
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            likeness = np.nan_to_num(scores[a] @ scores[b].T / 30, nan=-1)
+            if likeness.max() >= 0.98:
+                x, y = np.argwhere(likeness >= likeness.max() - 1e-9)[0]
+                expected[(*a, *b)] = (series[a][x][0], series[b][y][0], pytest.approx(likeness.max(), abs=1e-9))
+    for tile_series in (16, 5):
+        found = similar_price_moves(daily, tile_series=tile_series).collect()
+        assert {tuple(r[:4]): tuple(r[4:]) for r in found} == expected
+        assert len(found) == len(expected) > 10
