@@ -142,6 +142,26 @@ def test_an_increment_is_seen_whole_or_not_at_all(spark, tmp_path):
     assert incremental.commits(spark, state) == done
 
 
+def test_increments_write_only_the_days_they_change(spark, tmp_path):
+    """Made-up bars every hour; one crash of the price moves the outlier limit below a bar dropped before."""
+    start, rows = dt.datetime(2024, 1, 1), []
+    closes = [100.0 + i % 7 for i in range(1200)]
+    closes[300] = 20.0
+    closes[1100:] = [15.0 + i % 3 for i in range(100)]
+    for i, c in enumerate(closes):
+        at = start + dt.timedelta(hours=i)
+        rows.append(("V", "S", (at - dt.datetime(1970, 1, 1)).total_seconds(), c, c, c, c, 1.0, at))
+    raw, state, written = spark.createDataFrame(rows, RAW_SCHEMA), _fresh(tmp_path), []
+    for hours in (800, 900, 1000, 1200):
+        arrived = raw.filter(F.col("received_at") < ntz_literal(start + dt.timedelta(hours=hours)))
+        out = incremental.incremental_indicator_update(spark, arrived, state, step=dt.timedelta(days=3650))
+        assert _same(out, with_indicators(clean_bars(arrived)).select(*out.columns))
+        version = len(incremental.commits(spark, state))
+        written.append(spark.read.parquet(os.path.join(state, "rows", f"version={version}")).count())
+    # Each day is written whole: 900 and 1000 start within a day. The last increment brings a dropped bar back.
+    assert written == [799, 100 + 800 % 24, 100 + 900 % 24, 1200]
+
+
 def test_ingest_rerun_replaces(spark, tmp_path):
     # made-up export lines, including broken ones
     lines = spark.createDataFrame(
