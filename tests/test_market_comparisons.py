@@ -9,6 +9,7 @@ import pytest
 
 from candela import jobs
 from candela.operators.lead_lag import venue_lead_lag
+from candela.operators import similar_moves
 from candela.operators.similar_moves import similar_price_moves
 from candela.operators.tuning import SETTINGS, tune_rsi_rule
 from candela.storage import stage
@@ -121,3 +122,34 @@ def test_similar_moves_equal_comparing_all_stretches(spark, tmp_path, dataset):
         found = similar_price_moves(daily, tile_series=tile_series).collect()
         assert {tuple(r[:4]): tuple(r[4:]) for r in found} == expected
         assert len(found) == len(expected) > 10
+
+
+def test_stretches_of_other_shapes_are_not_compared(monkeypatch):
+    """Comparing few of all pairs of stretches finds the same as comparing all; matches are thinned out on the way."""
+    rng = np.random.default_rng(3)
+    lines = [np.exp(np.cumsum(rng.normal(size=400))) for _ in range(10)]
+    lines += [lines[0] * 2, np.exp(np.arange(100) / 50), np.where(np.arange(90) < 45, 5.0, 6.0)]
+    compared = []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            compared.append(self.shape[0] * other.shape[1])
+            return np.asarray(self) @ np.asarray(other)
+
+    class Stretches(similar_moves.Stretches):
+        def __init__(self, *args):
+            super().__init__(*args)
+            self.points = self.points.view(Counted)
+
+    monkeypatch.setattr(similar_moves, "Stretches", Stretches)
+    monkeypatch.setattr(similar_moves, "HELD_MATCHES", 50)
+    everyone, scores = list(range(len(lines))), [_stretches(line) for line in lines]
+    expected = {}
+    for a in everyone:
+        for b in everyone[a + 1:]:
+            likeness = np.nan_to_num(scores[a] @ scores[b].T / 30, nan=-1)
+            if likeness.max() >= 0.98:
+                expected[a, b] = (*np.argwhere(likeness >= likeness.max() - 1e-9)[0], pytest.approx(likeness.max(), abs=1e-9))
+    found = similar_moves.most_alike(lines, everyone, everyone, 30, 0.98)
+    assert {r[:2]: r[2:] for r in found} == expected and len(expected) > 10
+    assert sum(compared) < 0.25 * sum(map(len, scores)) ** 2
