@@ -1,5 +1,6 @@
 """Tuned trading rules and leading venues against plain versions."""
 
+import datetime as dt
 import math
 import os
 from collections import defaultdict
@@ -8,8 +9,8 @@ import numpy as np
 import pytest
 
 from candela import jobs
-from candela.operators.lead_lag import venue_lead_lag
 from candela.operators import similar_moves
+from candela.operators.lead_lag import venue_lead_lag
 from candela.operators.similar_moves import similar_price_moves
 from candela.operators.tuning import SETTINGS, tune_rsi_rule
 from candela.storage import stage
@@ -89,6 +90,17 @@ def test_a_venue_that_follows_three_minutes_later(spark):
     assert tuple(found["A", "C"])[3:] == (0, 0, 0, None)
 
 
+def test_sums_of_a_long_history_stay_in_one_row_a_pair(spark):
+    """The blocks of several years add up, and no lag becomes a row of its own."""
+    closes = [100 + (i * i) % 37 for i in range(3000)]
+    first = bars_from_closes(spark, closes, venue="A", step_minutes=601)
+    second = bars_from_closes(spark, closes, venue="B", step_minutes=601, start=BASE - dt.timedelta(minutes=7))
+    found = venue_lead_lag(first.union(second))
+    moves = sum(a != b for a, b in zip(closes, closes[1:]))
+    assert [tuple(r)[3:] for r in found.collect()] == [(-7, moves, 0, "B")]
+    assert "posexplode" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _stretches(closes):
     """Standard scores of the logarithms of 30 closes from each start; none where nothing moves."""
     scores = []
