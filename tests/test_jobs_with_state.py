@@ -226,3 +226,17 @@ def test_stream_indicators_late_bar_in_an_earlier_month(spark, tmp_path):
     out = si.stream_indicators(spark, landing, _fresh(tmp_path), _fresh(tmp_path), _fresh(tmp_path))
     expect = with_indicators(enrich(valid_bars_strict(raw)))
     assert _same(out, expect.select(*out.columns))
+
+
+def test_stream_indicators_files_do_not_grow_with_the_series(spark, tmp_path):
+    """Made-up bars of 60 series in two months, arriving in two batches."""
+    rows = []
+    for day in range(0, 60, 4):
+        ts = dt.datetime(2024, 1, 1) + dt.timedelta(days=day)
+        epoch_s = (ts - dt.datetime(1970, 1, 1)).total_seconds()
+        rows += [("V", f"S{k}", epoch_s, 5.0 + k, 6.0 + k, 4.0 + k, 5.0 + k + day % 3, 1.0, ts) for k in range(60)]
+    raw, landing, table = spark.createDataFrame(rows, RAW_SCHEMA), _fresh(tmp_path), _fresh(tmp_path)
+    _land(spark, raw, landing, 2)
+    out = si.stream_indicators(spark, landing, _fresh(tmp_path), table, _fresh(tmp_path))
+    assert _same(out, with_indicators(enrich(valid_bars_strict(raw))).select(*out.columns))
+    assert len(out.inputFiles()) <= 2 * si.TABLE_PARTS
