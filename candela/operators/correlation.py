@@ -6,7 +6,8 @@ on every date -- series are hashed into tiles of about ``tile_series`` series,
 and the returns of tiles ``I`` and ``J`` form one ``days x series`` matrix per
 task (``applyInPandas``). Masked matrix products give every pair's common days
 and Pearson sums at once, so each pair is emitted once, and no task holds more
-than two tiles of series.
+than two tiles of series. A series travels as one row with its days and returns
+as arrays, so its names are held once and not once a day.
 """
 
 import numpy as np
@@ -36,19 +37,21 @@ def daily_returns(bars: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     )
 
 
-def tile_correlations(returns: pd.DataFrame, min_days: int) -> pd.DataFrame:
+def tile_correlations(series: pd.DataFrame, min_days: int) -> pd.DataFrame:
     """Correlations of all pairs in one tile, or of all pairs across two, with ``min_days`` common days or more."""
-    wide = returns.pivot_table(index="day", columns=["venue", "symbol"], values="ret", aggfunc="first").sort_index(axis=1)
-    tile = returns.drop_duplicates(["venue", "symbol"]).set_index(["venue", "symbol"])["_tile"].reindex(wide.columns).to_numpy()
+    series = series.sort_values(["venue", "symbol"])
+    venue, symbol, tile = (series[name].to_numpy() for name in ("venue", "symbol", "_tile"))
+    calendar, at = np.unique(np.concatenate(series["days"].to_numpy()), return_inverse=True)
+    x = np.full((len(calendar), len(series)), np.nan)
+    x[at, np.repeat(np.arange(len(series)), series["days"].map(len))] = np.concatenate(series["returns"].to_numpy())
     # Taking a series' own mean off changes no correlation and keeps the sums exact.
-    x = wide.to_numpy(dtype=float)
     x = x - np.nanmean(x, axis=0)
     there = ~np.isnan(x)
     x, days = np.where(there, x, 0.0), there.astype(float)
     n = days.T @ days
     a, b = np.nonzero(np.triu(n >= min_days, 1))
     # Pairs inside one tile belong to that tile's own group.
-    if returns["_ti"].iloc[0] != returns["_tj"].iloc[0]:
+    if series["_ti"].iloc[0] != series["_tj"].iloc[0]:
         a, b = a[tile[a] != tile[b]], b[tile[a] != tile[b]]
     n, sums, squares = n[a, b], x.T @ days, (x * x).T @ days
     spread_a = squares[a, b] - sums[a, b] ** 2 / n
@@ -61,10 +64,8 @@ def tile_correlations(returns: pd.DataFrame, min_days: int) -> pd.DataFrame:
         flat[k] |= np.ptp(x[common, a[k]]) == 0 or np.ptp(x[common, b[k]]) == 0
     with np.errstate(divide="ignore", invalid="ignore"):
         r = np.clip(both / np.sqrt(spread_a * spread_b), -1, 1)
-    names = np.array([*wide.columns, None], dtype=object)[:-1]
     return pd.DataFrame({
-        "venue_a": [names[k][0] for k in a], "symbol_a": [names[k][1] for k in a],
-        "venue_b": [names[k][0] for k in b], "symbol_b": [names[k][1] for k in b],
+        "venue_a": venue[a], "symbol_a": symbol[a], "venue_b": venue[b], "symbol_b": symbol[b],
         "n_days": n.astype("int64"), "correlation": pd.Series(r).astype(object).where(~flat, None),
     })
 
@@ -74,13 +75,14 @@ def pairwise_return_correlation(bars: DataFrame, min_days: int = 30, tile_series
     ``min_days`` common dates of daily returns: ``n_days`` and the Pearson
     correlation of the two return series (NULL if either side is constant)."""
     spark = bars.sparkSession
+    days = F.array_sort(F.collect_list(F.struct(F.unix_date("day").alias("days"), F.col("ret").alias("returns")))).alias("_held")
     # A series with fewer returns than that has no pair.
-    ret = daily_returns(bars).withColumn("_n", F.count("*").over(Window.partitionBy(*SERIES_KEYS)))
-    ret = stage(spark, ret.filter(F.col("_n") >= min_days).drop("_n"), run_folder(spark, "daily_returns"))
-    tiles = max(1, -(-ret.select(*SERIES_KEYS).distinct().count() // tile_series))
+    ret = daily_returns(bars).filter(F.col("day").isNotNull()).groupBy(*SERIES_KEYS).agg(days).filter(F.size("_held") >= min_days)
+    ret = stage(spark, ret.select(*SERIES_KEYS, "_held.days", "_held.returns"), run_folder(spark, "daily_returns"))
+    tiles = max(1, -(-ret.count() // tile_series))
     ret = ret.withColumn("_tile", F.pmod(F.xxhash64(*SERIES_KEYS), F.lit(tiles)))
-    # Each row goes to every tile pair (I <= J) its tile belongs to.
+    # Each series goes to every tile pair (I <= J) its tile belongs to.
     ret = ret.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
     ret = ret.withColumn("_ti", F.least("_tile", "_other")).withColumn("_tj", F.greatest("_tile", "_other"))
     ship_package_code()
-    return ret.groupBy("_ti", "_tj").applyInPandas(lambda returns: tile_correlations(returns, min_days), _PAIR_SCHEMA)
+    return ret.groupBy("_ti", "_tj").applyInPandas(lambda series: tile_correlations(series, min_days), _PAIR_SCHEMA)

@@ -10,10 +10,11 @@ import pytest
 
 from candela import jobs
 from candela.operators import similar_moves
+from candela.operators.correlation import pairwise_return_correlation
 from candela.operators.lead_lag import venue_lead_lag
 from candela.operators.similar_moves import similar_price_moves
 from candela.operators.tuning import SETTINGS, tune_rsi_rule
-from candela.storage import stage
+from candela.storage import RUN_FOLDERS, stage
 from tests.conftest import data_root
 from tests.helpers import BASE, bars_from_closes
 
@@ -165,3 +166,10 @@ def test_stretches_of_other_shapes_are_not_compared(monkeypatch):
     found = similar_moves.most_alike(lines, everyone, everyone, 30, 0.98)
     assert {r[:2]: r[2:] for r in found} == expected and len(expected) > 10
     assert sum(compared) < 0.25 * sum(map(len, scores)) ** 2
+
+
+def test_daily_returns_are_dealt_out_as_one_row_a_series(spark):
+    bars = [bars_from_closes(spark, [100 + (i * i) % k for i in range(40)], venue=v, step_minutes=1440) for v, k in (("A", 37), ("B", 31), ("C", 29))]
+    found = pairwise_return_correlation(bars[0].union(bars[1]).union(bars[2])).collect()
+    assert [r.n_days for r in found] == [39, 39, 39]
+    assert spark.read.parquet(RUN_FOLDERS[-1]).count() == 3
