@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from candela.operators import tree
 from candela.operators.market_index import market_index
 from candela.operators.tree import series_tree
 from candela.plans.market import publish_with_record
@@ -33,6 +34,19 @@ def test_tree_keeps_links_that_connect_something_new(spark, links_per_task):
     assert series_tree(spark.createDataFrame([], PAIRS)).count() == 0
 
 
+def test_tasks_hold_links_without_the_names_of_their_series(spark, monkeypatch):
+    forest = tree._forest
+
+    def only_numbers(links):
+        assert all(kind.kind in "if" for kind in links.dtypes), "a million links with names take several times the memory"
+        return forest(links)
+
+    monkeypatch.setattr(tree, "_forest", only_numbers)
+    links = [("V", "A", "V", "B", 30, 0.5), ("V", "A", "V", "C", 30, 0.4), ("V", "B", "V", "C", 30, 0.3)]
+    found = series_tree(spark.createDataFrame(links, PAIRS)).collect()
+    assert sorted(tuple(r) for r in found) == [("V", "A", "V", "B", 0.5, 3), ("V", "A", "V", "C", 0.4, 3)]
+
+
 def test_index_weighs_moves_by_last_months_turnover(spark):
     start = dt.datetime(2024, 1, 30)
     day = 24 * 60
