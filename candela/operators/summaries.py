@@ -1,9 +1,13 @@
 """Statistics of any stretch of a series from stored summaries.
 
-A series is summed up by hour, and hours are merged into days, days into months and
-months into years. Any two times are then a handful of whole years, months, days and
-hours, plus the seconds at either end, which are kept as their closes. So a question
-about ten years reads some hundred small rows instead of millions of bars.
+A series is summed up by hour, day, month and year. Any two times are then a handful of
+whole years, months, days and hours, plus the seconds at either end, which are kept as
+their closes. So a question about ten years takes some hundred small rows instead of
+millions of bars.
+
+Quantile sketches are large beside the bars they sum up, and there may be many more
+requests than series. A series' summaries and its requests therefore meet in one task,
+which answers them there, and no sketch of an answer is shuffled.
 """
 
 import os
@@ -13,12 +17,14 @@ from pyspark.sql import functions as F
 
 from candela.functions.time import epoch, truncate_ts
 from candela.schema import SERIES_KEYS
+from candela.storage import run_folder, stage
 
 #: Units from fine to coarse. A unit's summaries are looked up by the next coarser one.
 UNITS = ("HOUR", "DAY", "MONTH", "YEAR")
 #: Size of the quantile sketches: their rank error is about 0.2% of the rows.
 SKETCH_SIZE = 2000
-_FIGURES = ("n", "moments", "low", "high", "sketch")
+#: Each unit with the next coarser one.
+_LEVELS = tuple(zip(UNITS, (*UNITS[1:], None)))
 
 
 def _floor(unit: str | None, ts: Column) -> Column:
@@ -71,16 +77,17 @@ def write_summaries(bars: DataFrame, folder: str, keys=SERIES_KEYS) -> None:
     Repeated rows count each time; bars without a time are left out. What was in the
     tables there is replaced.
     """
-    spark = bars.sparkSession
+    start = F.col("start")
     closes = bars.filter(F.col("ts").isNotNull()).select(*keys, F.col("ts").alias("start"), "close", _floor("HOUR", F.col("ts")).alias("within"))
     closes.write.mode("overwrite").parquet(os.path.join(folder, "closes"))
-    finer = spark.read.parquet(os.path.join(folder, "closes"))
-    for unit, coarser in zip(UNITS, [*UNITS[1:], None]):
-        unit_start = _floor(unit, F.col("start")).alias("start")
-        summed = (_sum_up if unit == "HOUR" else _merge)(finer, [*keys, unit_start])
-        path = os.path.join(folder, "summaries", f"unit={unit}")
-        summed.withColumn("within", _floor(coarser, F.col("start"))).write.mode("overwrite").parquet(path)
-        finer = spark.read.parquet(path)
+    # All units of a series' year are summed up in the task that gets its closes.
+    closes = bars.sparkSession.read.parquet(os.path.join(folder, "closes")).select(*keys, _floor("YEAR", start).alias("year"), "start", "close")
+    units = [
+        F.struct(F.lit(unit).alias("unit"), _floor(unit, start).alias("start"), _floor(coarser, start).alias("within")) for unit, coarser in _LEVELS
+    ]
+    rows = closes.repartition(*keys, "year").select(*keys, "year", "close", F.inline(F.array(*units)))
+    summed = _sum_up(rows, [*keys, "year", "unit", "within", "start"]).drop("year")
+    summed.write.mode("overwrite").parquet(os.path.join(folder, "summaries"))
 
 
 def _pieces(requests: DataFrame, unit: str | None, coarser: str | None) -> DataFrame:
@@ -107,18 +114,20 @@ def range_statistics(spark: SparkSession, folder: str, requests: DataFrame, keys
     Only what :func:`write_summaries` stored is read. Requests without rows have
     ``n_rows`` 0 and no statistics; equal requests give one row.
     """
-    requests = requests.distinct()
-    names = requests.columns
-
-    def found(stored: DataFrame, unit: str | None, coarser: str | None) -> DataFrame:
-        pieces = _pieces(requests, unit, coarser)
-        return stored.join(pieces, [*keys, "within"]).filter("start >= piece_start and start < piece_end")
-
-    closes = found(spark.read.parquet(os.path.join(folder, "closes")), None, UNITS[0])
-    parts = _sum_up(closes, names)
-    for unit, coarser in zip(UNITS, [*UNITS[1:], None]):
-        summaries = spark.read.parquet(os.path.join(folder, "summaries", f"unit={unit}"))
-        parts = parts.unionByName(found(summaries, unit, coarser).select(*names, *_FIGURES))
+    names, keys = requests.columns, list(keys)
+    requests = stage(spark, requests.distinct(), run_folder(spark, "range_requests"))
+    ends = _pieces(requests, None, UNITS[0])
+    pieces = ends.withColumn("unit", F.lit("SECOND"))
+    for unit, coarser in _LEVELS:
+        pieces = pieces.unionByName(_pieces(requests, unit, coarser).withColumn("unit", F.lit(unit)))
+
+    # Of the closes, only the hours in which a request begins or ends are needed.
+    closes = spark.read.parquet(os.path.join(folder, "closes")).join(ends.select(*keys, "within").distinct(), [*keys, "within"], "left_semi")
+    seconds = _sum_up(closes, [*keys, "within", "start"]).withColumn("unit", F.lit("SECOND"))
+    stored = spark.read.parquet(os.path.join(folder, "summaries")).unionByName(seconds)
+    # Both sides are dealt out by series alone: the join and the merging by request keep to that.
+    parts = stored.repartition(*keys).join(pieces.repartition(*keys), [*keys, "unit", "within"])
+    parts = parts.filter("start >= piece_start and start < piece_end")
     merged = _merge(parts, names)
     quantile = lambda p, name: F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(name)
     squares = F.when(F.col("n") > 1, F.sqrt(F.col("moments.squares") / (F.col("n") - 1)))

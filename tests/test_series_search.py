@@ -46,6 +46,14 @@ def test_any_two_times_are_answered_from_summaries(spark, tmp_path):
             assert min(abs(i + 1 - wanted) for i, c in enumerate(held) if c == q) <= 0.005 * len(held) + 1
 
 
+def test_sketches_of_answers_are_not_shuffled(spark, tmp_path):
+    write_summaries(bars_from_closes(spark, [1, 2, 3]).select("venue", "symbol", "ts", "close"), str(tmp_path))
+    requests = spark.createDataFrame([("V", "S", BASE, BASE + dt.timedelta(hours=1))], "venue string, symbol string, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    plan = range_statistics(spark, str(tmp_path), requests)._jdf.queryExecution().executedPlan().toString().splitlines()
+    merged = [at for at, step in enumerate(plan) if "kll_merge_agg" in step and "partial_" not in step]
+    assert merged and all("partial_kll_merge_agg" in plan[at + 1] for at in merged)
+
+
 def test_indicators_as_of_equal_recomputing_each_day(spark):
     raw = read_minute_bars(spark, os.path.join(data_root(), "odd"))
     busiest = raw.groupBy("venue", "symbol").count().orderBy(F.desc("count")).limit(3).select("venue", "symbol")
