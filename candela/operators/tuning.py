@@ -15,6 +15,9 @@ SETTINGS = tuple((period, lower) for period in (14, 30) for lower in (30, 20, 25
 #: Log returns this close to each other count as equal.
 SAME_RETURN = 1e-9
 
+#: Rows of a block, year and setting that one task reads along their series.
+ROWS_PER_TASK = 100_000
+
 
 def _segments(bars: DataFrame, settings, keys, **kw) -> DataFrame:
     """One row per series, year, block and setting: what it earns there, and what to carry on.
@@ -46,7 +49,8 @@ def _segments(bars: DataFrame, settings, keys, **kw) -> DataFrame:
             F.min(signal)["close"].alias("first_close"), F.max(signal)[name].alias("event"),
         ))
     at = F.struct("_pos", "close")
-    blocks = rows.groupBy(*keys, "year", "_block").agg(F.min(at).alias("first"), F.max(at).alias("last"), F.array(*figures).alias("figures"))
+    # Named in the order of the windows above, so that the rows aren't sorted again.
+    blocks = rows.groupBy(*keys, "_block", "year").agg(F.min(at).alias("first"), F.max(at).alias("last"), F.array(*figures).alias("figures"))
     return blocks.select(*keys, "year", "_block", "first", "last", F.inline("figures"))
 
 
@@ -63,21 +67,25 @@ def tune_rsi_rule(bars: DataFrame, settings=SETTINGS, keys=SERIES_KEYS, **kw) ->
     """
     keys, spark = list(keys), bars.sparkSession
     parts = stage(spark, _segments(bars, settings, keys, **kw), run_folder(spark, "rsi_settings"))
+    # These rows take far less room in files than in memory, so their number decides how many tasks share them.
+    parts = parts.repartition(max(1, -(-parts.count() // ROWS_PER_TASK)), *keys)
 
-    def carried(window):
-        """What a position still open from earlier parts of ``window`` adds to a part."""
-        past = window.orderBy("last._pos").rowsBetween(Window.unboundedPreceding, -1)
+    def carried(in_order):
+        """What a position still open from earlier parts of a window adds to a part."""
+        past = in_order.rowsBetween(Window.unboundedPreceding, -1)
         was_in = F.last("event", ignorenulls=True).over(past) == 1
         until = F.log(F.coalesce("first_close", "last.close")) - F.log(F.last("last.close").over(past))
         return F.when(was_in, until).otherwise(0.0)
 
-    # One small row per block, year and setting is left to be read along a series.
+    # One small row per block, year and setting is left to be read along a series. One sort serves all steps up to the scores.
     history = Window.partitionBy(*keys, "setting")
-    parts = parts.withColumns({
-        "running": F.col("gain") + carried(history), "alone": F.col("gain") + carried(Window.partitionBy(*keys, "setting", "year")),
+    parts = parts.withColumn("at", F.col("last._pos")).withColumns({
+        "running": F.col("gain") + carried(history.orderBy("year", "at")),
+        "alone": F.col("gain") + carried(Window.partitionBy(*keys, "setting", "year").orderBy("at")),
     })
-    years = parts.groupBy(*keys, "setting", "period", "lower_line", "year").agg(
-        F.sum("running").alias("running"), F.sum("alone").alias("test"), F.min("first").alias("first"), F.max("last").alias("last")
+    years = parts.groupBy(*keys, "setting", "year").agg(
+        F.first("period").alias("period"), F.first("lower_line").alias("lower_line"),
+        F.sum("running").alias("running"), F.sum("alone").alias("test"), F.min("first").alias("first"), F.max("last").alias("last"),
     )
     train = F.sum("running").over(history.orderBy("year").rowsBetween(Window.unboundedPreceding, -1))
     years = years.withColumn("train", train).filter(F.col("train").isNotNull())

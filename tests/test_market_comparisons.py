@@ -3,13 +3,14 @@
 import datetime as dt
 import math
 import os
+import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from candela import jobs
-from candela.operators import similar_moves
+from candela.operators import similar_moves, tuning
 from candela.operators.correlation import pairwise_return_correlation
 from candela.operators.lead_lag import venue_lead_lag
 from candela.operators.similar_moves import similar_price_moves
@@ -52,6 +53,16 @@ def test_tuned_settings_equal_trying_them_all(spark, dataset):
         assert len(found) == len(expected) > 10
 
 
+def test_tuning_reads_a_bounded_number_of_rows_in_a_task(spark, monkeypatch):
+    bars = bars_from_closes(spark, [100 + 9 * math.sin(k / 5) for k in range(700)], step_minutes=1440)
+    expected = tune_rsi_rule(bars).collect()
+    monkeypatch.setattr(tuning, "ROWS_PER_TASK", 7)
+    found = tune_rsi_rule(bars)
+    # Two years of ten settings.
+    assert "hashpartitioning(venue, symbol, 3), REPARTITION_BY_NUM" in re.sub(r"#\d+", "", found._jdf.queryExecution().executedPlan().toString())
+    assert found.collect() == expected and len(expected) == 1
+
+
 def _agreements(bars, max_lag):
     """Every lag of every pair of venues, one by one."""
     prices = defaultdict(dict)
