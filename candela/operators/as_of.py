@@ -9,8 +9,6 @@ month and were never replaced.
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +17,6 @@ from candela.functions.numeric import is_finite
 from candela.operators.cleaning import with_event_time
 from candela.operators.indicators import IndicatorParams, with_indicators
 from candela.operators.joins import broadcast_if_small
-from candela.operators.worker_code import ship_package_code
 from candela.schema import BAR_VALUES, SERIES_KEYS
 from candela.storage import run_folder, stage
 
@@ -68,21 +65,31 @@ def _months(raw: DataFrame, versions: DataFrame, keys: list) -> DataFrame:
     return months.select(*keys, "month", "days", since.alias("since"))
 
 
-def _at_day_ends(bars: pd.DataFrame) -> pd.DataFrame:
-    """Indicators at the end of each day of one month, from the versions valid then."""
-    bars = bars.sort_values("seconds")
-    seconds, close, known, replaced = (bars[c].to_numpy() for c in ("seconds", "close", "known", "replaced"))
-    first, days = bars["first_day"].iloc[0], int(bars["days"].iloc[0])
-    rows = []
-    for day in (first + k - 1 for k in range(1, 32) if days >> k & 1):
-        there = np.flatnonzero((known <= day) & (day < replaced))[-REACH:]
-        if len(there):
-            c = close[there]
-            change = np.diff(c, prepend=c[0])[-14:]
-            gain, loss = np.maximum(change, 0).mean(), np.maximum(-change, 0).mean()
-            rsi = 100 - 100 / (1 + gain / loss) if loss > 0 else 100.0
-            rows.append((day, seconds[there[-1]], c[-1], c[-20:].mean(), c[-12:].mean() - c.mean(), rsi))
-    return pd.DataFrame(rows, columns=["day", "seconds", "close", "sma_20", "macd", "rsi_14"])
+def _at_day_ends(needed: DataFrame, keys: list) -> DataFrame:
+    """Indicators at the end of each of a month's ``days``, from the versions valid then."""
+    version = F.struct("seconds", "close", "known", "replaced")
+    months = needed.groupBy(*keys, "month", "days").agg(F.sort_array(F.collect_list(version), asc=False).alias("versions"))
+    first = F.unix_date("month")
+    days = F.filter(F.sequence(F.lit(1), F.lit(31)), lambda k: F.getbit("days", k) == 1)
+
+    def newest(day):
+        return F.slice(F.filter("versions", lambda v: (v["known"] <= day) & (day < v["replaced"])), 1, REACH)
+
+    ends = F.transform(days, lambda k: F.struct((first + k - 1).alias("day"), newest(first + k - 1).alias("bars")))
+    ends = months.select(*keys, F.inline(ends)).filter(F.size("bars") > 0)
+
+    # The newest close comes first; a series' first bar counts as no change.
+    closes = F.col("bars.close")
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    mean = lambda n: total(F.slice(closes, 1, n)) / F.least(F.size(closes), F.lit(n))
+    changes = F.zip_with(F.slice(closes, 1, 14), F.slice(closes, 2, 14), lambda a, b: F.coalesce(a - b, F.lit(0.0)))
+    ends = ends.select(
+        *keys, "day", F.col("bars")[0]["seconds"].alias("seconds"), closes[0].alias("close"), mean(20).alias("sma_20"),
+        (mean(12) - mean(REACH)).alias("macd"), changes.alias("changes"),
+    )
+    gain, loss = (total(F.transform("changes", lambda c: F.greatest(c * sign, F.lit(0.0)))) for sign in (1, -1))
+    ends = ends.withColumns({"gain": gain, "loss": loss})
+    return ends.withColumn("rsi_14", F.when(F.col("loss") > 0, 100 - 100 / (1 + F.col("gain") / F.col("loss"))).otherwise(100.0))
 
 
 def indicators_as_of(raw: DataFrame, keys=SERIES_KEYS) -> DataFrame:
@@ -99,17 +106,10 @@ def indicators_as_of(raw: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     in_use = (F.col("month") >= F.trunc(first, "MONTH")) & (F.col("replaced").isNull() | (F.col("month") <= F.date_from_unix_date("replaced")))
     recent = F.col("since").isNull() | (F.col("ts") >= F.col("since"))
     needed = versions.join(broadcast_if_small(months), keys).filter(in_use & recent).select(
-        *keys, "month", "days", F.unix_date("month").alias("first_day"), ts_seconds(F.col("ts")).alias("seconds"), "close", "known",
+        *keys, "month", "days", ts_seconds(F.col("ts")).alias("seconds"), "close", "known",
         F.coalesce("replaced", F.lit(_NEVER)).alias("replaced"),
     )
-
-    def at_day_ends(bars: pd.DataFrame) -> pd.DataFrame:
-        return _at_day_ends(bars).assign(**{k: bars[k].iloc[0] for k in keys})
-
-    ship_package_code()
-    series = "".join(f", {k} {raw.schema[k].dataType.simpleString()}" for k in keys)
-    figures = "day int, seconds long, close double, sma_20 double, macd double, rsi_14 double"
-    then = needed.groupBy(*keys, "month").applyInPandas(at_day_ends, figures + series)
+    then = _at_day_ends(needed, keys)
     then = then.withColumn("ts", F.timestamp_add("SECOND", F.col("seconds"), epoch()))
     names = ["close", "sma_20", "macd", "rsi_14"]
     params = IndicatorParams(sma_periods=(20,), rsi_periods=(14,))

@@ -83,6 +83,16 @@ def test_withdrawn_and_corrected_bars_as_of(spark):
     assert found == [(1, 1, 10, 10, 10), (2, 2, 11, 10.5, 12), (3, 3, 13, pytest.approx(34 / 3), None), (4, 3, 13, pytest.approx(35 / 3), None), (5, 2, 12, 11, 12)]
 
 
+def test_day_ends_are_looked_at_without_python_workers(spark):
+    raw = spark.createDataFrame(
+        [("V", "S", 1.7e9, 1.0, 1.0, 1.0, 1.0, 1.0, BASE)],
+        "venue string, symbol string, epoch_s double, open double, high double, low double, close double, volume double, received_at timestamp_ntz",
+    )
+    found = indicators_as_of(raw)
+    assert "InPandas" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.close, r.sma_20, r.macd, r.rsi_14) for r in found.collect()] == [(1, 1, 0, 100)]
+
+
 def _cheapest(moves, min_run, price):
     """Every division tried, by memory of the best cost up to each move."""
     total = np.concatenate([[0.0], np.cumsum(moves**2)])
