@@ -16,15 +16,22 @@ in series order, fewer at the start; frames count rows, not time):
 All passes run in one shuffle: rows are laid out in overlapping blocks
 (:mod:`candela.operators.series`) and every window shares the
 ``(series, block)`` partitioning and position order.
+
+A window adds up each row's frame anew, some 300 values a row. ``in_arrays`` adds up the
+same values in the same order for all rows of a block at once, with equal results.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from candela.functions.time import ts_seconds
 from candela.operators import series as S
+from candela.operators.worker_code import ship_package_code
 from candela.schema import SERIES_KEYS, SERIES_ORDER
 
 
@@ -82,11 +89,8 @@ def _indicator_passes(rows: DataFrame, keys, p: IndicatorParams) -> DataFrame:
     ).withColumns(
         {"_band_mean": mean_of(p.band_period), "_fast": mean_of(p.macd_fast), "_slow": mean_of(p.macd_slow)}
     )
-    sd = F.col(f"stddev_{p.band_period}")
     second = first.withColumns(
         {
-            "band_upper": F.col("_band_mean") + F.lit(p.band_width) * sd,
-            "band_lower": F.col("_band_mean") - F.lit(p.band_width) * sd,
             "macd": F.col("_fast") - F.col("_slow"),
             "_gain": F.when(F.col("_change") > 0, F.col("_change")).otherwise(F.lit(0.0)),
             "_loss": F.when(F.col("_change") < 0, -F.col("_change")).otherwise(F.lit(0.0)),
@@ -99,13 +103,64 @@ def _indicator_passes(rows: DataFrame, keys, p: IndicatorParams) -> DataFrame:
             **{f"_l{n}": F.avg("_loss").over(last(n)) for n in p.rsi_periods},
         }
     )
+    return _from_frames(third, p)
+
+
+def _from_frames(rows: DataFrame, p: IndicatorParams) -> DataFrame:
+    """The indicators that follow from figures of the same row."""
+    sd = F.lit(p.band_width) * F.col(f"stddev_{p.band_period}")
     rsi = {
         f"rsi_{n}": F.when(
             F.col(f"_l{n}") > 0, F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + F.col(f"_g{n}") / F.col(f"_l{n}"))
         ).otherwise(F.lit(100.0))
         for n in p.rsi_periods
     }
-    return third.withColumns({"macd_hist": F.col("macd") - F.col("macd_signal"), **rsi})
+    bands = {"band_upper": F.col("_band_mean") + sd, "band_lower": F.col("_band_mean") - sd}
+    return rows.withColumns({**bands, "macd_hist": F.col("macd") - F.col("macd_signal"), **rsi})
+
+
+def trailing_mean(values: np.ndarray, n: int) -> np.ndarray:
+    """Mean of each value and up to ``n - 1`` before it, added up from the oldest on."""
+    total = np.zeros(len(values))
+    for back in reversed(range(min(n, len(values)))):
+        total[back:] += values[: len(values) - back]
+    return total / np.minimum(np.arange(1, len(values) + 1), n)
+
+
+def trailing_deviation(values: np.ndarray, n: int) -> pa.Array:
+    """Sample standard deviation of each value and up to ``n - 1`` before it; NULL for a single value."""
+    count, mean, squares = np.zeros((3, len(values)))
+    for back in reversed(range(min(n, len(values)))):
+        count[back:] += 1
+        apart = values[: len(values) - back] - mean[back:]
+        step = apart / count[back:]
+        mean[back:] += step
+        squares[back:] += apart * (apart - step)
+    return pa.array(np.sqrt(squares / np.maximum(count - 1, 1)), mask=count < 2)
+
+
+def _array_passes(rows: DataFrame, keys, p: IndicatorParams) -> DataFrame:
+    """What :func:`_indicator_passes` adds, from arrays of one block's closes."""
+
+    def frames(block: pa.Table) -> pa.Table:
+        block = block.take(pa.array(np.argsort(block["_pos"].to_numpy())))
+        close = block["close"].to_numpy()
+        change = np.diff(close, prepend=close[:1])
+        gain, loss = np.where(change > 0, change, 0.0), np.where(change < 0, -change, 0.0)
+        mean = {n: trailing_mean(close, n) for n in {*p.sma_periods, p.band_period, p.macd_fast, p.macd_slow}}
+        macd = mean[p.macd_fast] - mean[p.macd_slow]
+        found = [mean[n] for n in p.sma_periods] + [trailing_deviation(close, p.band_period), mean[p.band_period]]
+        found += [macd, trailing_mean(macd, p.macd_signal)]
+        found += [trailing_mean(part, n) for part in (gain, loss) for n in p.rsi_periods]
+        for name, values in zip(names, found, strict=True):
+            block = block.append_column(name, pa.array(values))
+        return block
+
+    names = [f"sma_{n}" for n in p.sma_periods] + [f"stddev_{p.band_period}", "_band_mean", "macd", "macd_signal"]
+    names += [f"_{part}{n}" for part in "gl" for n in p.rsi_periods]
+    ship_package_code()
+    schema = StructType([*rows.schema.fields, *(StructField(name, DoubleType()) for name in names)])
+    return _from_frames(rows.groupBy(*keys, "_block").applyInArrow(frames, schema), p)
 
 
 def blocked_apply(
@@ -142,11 +197,12 @@ def indicator_rows(
     block_rows: int = S.DEFAULT_BLOCK_ROWS,
     bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS,
     tail: str | int | None = None,
+    in_arrays: bool = False,
 ) -> DataFrame:
     """Indicators for every row of ``bars`` plus ``_pos`` and ``_block``."""
 
     def passes(rows, k):
-        return _indicator_passes(rows, k, params)
+        return (_array_passes if in_arrays else _indicator_passes)(rows, k, params)
 
     return blocked_apply(bars, passes, params.reach, params.columns(), keys, block_rows, bucket_seconds, tail)
 
@@ -174,9 +230,13 @@ def with_indicators(
     block_rows: int = S.DEFAULT_BLOCK_ROWS,
     bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS,
     tail: str | int | None = None,
+    in_arrays: bool = False,
 ) -> DataFrame:
-    """Clean bars plus every indicator column (see module docstring)."""
-    rows = indicator_rows(bars, keys, params, block_rows, bucket_seconds, tail)
+    """Clean bars plus every indicator column (see module docstring).
+
+    ``in_arrays`` is faster on many bars; every close must be a finite number, as in clean bars.
+    """
+    rows = indicator_rows(bars, keys, params, block_rows, bucket_seconds, tail, in_arrays)
     return rows.drop("_pos", "_block")
 
 

@@ -14,6 +14,9 @@ Days go into a version folder of their own beside the older ones, and one marker
 then commits the version. Readers take each day of a series from the newest committed
 version that covers it, so they see an increment whole or not at all; a version that was
 cut short has no marker and is written anew.
+
+The rows that a run takes in are first put into one folder for each increment, so that an
+increment doesn't read the whole bar table to find its own.
 """
 
 import datetime as dt
@@ -24,12 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.functions.time import epoch_to_ts, ntz_literal, ts_seconds
-from candela.operators.cleaning import valid_bars_strict
+from candela.operators.cleaning import valid_bars_strict, with_bar_features, with_calendar, with_event_time
 from candela.operators.indicators import DEFAULT_PARAMS, INDICATOR_COLUMNS, with_indicators
 from candela.operators.joins import broadcast_if_small
-from candela.plans.clean import enrich
-from candela.schema import CLEAN_COLUMNS, SERIES_KEYS
-from candela.storage import run_folder, stage
+from candela.schema import CLEAN_COLUMNS, SERIES_KEYS, SERIES_ORDER
+from candela.storage import remove_own_folder, run_folder, stage
 
 EPOCH = dt.datetime(1970, 1, 1)
 MICROSECOND = dt.timedelta(microseconds=1)
@@ -41,6 +43,9 @@ DEVIATIONS, NEAR_MAX = 5.0, 0.95
 #: Day of bars without a time, before all others.
 UNTIMED_DAY = -(2**40)
 
+#: Most rows in a file of incoming bars, so that many tasks share an increment.
+FILE_ROWS = 250_000
+
 #: What is remembered of a series; ``since`` is the first day that the version covers.
 SERIES_STATE = (
     "venue string, symbol string, since long, n long, mean double, squares double, top double, kept_low double, dropped_high double"
@@ -77,11 +82,21 @@ def commits(spark: SparkSession, state_dir: str) -> list[Commit]:
     return sorted(Commit.named(n) for n in names if n[:1].isdigit())
 
 
-def latest_arrivals(pending: DataFrame, step: dt.timedelta) -> list[dt.datetime]:
-    """The latest arrival in each period of length ``step`` that received rows, in order."""
-    period = F.floor(ts_seconds(F.col("received_at")) / F.lit(step.total_seconds()))
-    rows = pending.groupBy(period.alias("period")).agg(F.max("received_at").alias("latest")).collect()
-    return sorted(r["latest"] for r in rows if r["latest"] is not None)
+def _period(step: dt.timedelta) -> Column:
+    return F.floor(ts_seconds(F.col("received_at")) / F.lit(step.total_seconds()))
+
+
+def latest_arrivals(pending: DataFrame, step: dt.timedelta) -> list[tuple[dt.datetime, int]]:
+    """The latest arrival in each period of length ``step`` that received rows, in order, and the period."""
+    rows = pending.groupBy(_period(step).alias("period")).agg(F.max("received_at").alias("latest")).collect()
+    return sorted((r["latest"], r["period"]) for r in rows if r["latest"] is not None)
+
+
+def _stage_incoming(new: DataFrame, step: dt.timedelta, folder: str) -> DataFrame:
+    """Write the valid rows of ``new`` to a folder for each ``period`` and read them back."""
+    rows = valid_bars_strict(new).withColumn("period", _period(step))
+    rows.write.option("maxRecordsPerFile", FILE_ROWS).partitionBy("period").parquet(folder)
+    return new.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _day(ts: Column) -> Column:
@@ -187,8 +202,10 @@ def _write_version(arrived: DataFrame, new: DataFrame, state_dir: str, version:
         arrived = arrived.filter(F.col("epoch_s") > float(earliest * 86400 - 1))
     bounds = broadcast_if_small(series.select(*keys, "since", "read_from", "limit"))
     bars = arrived.join(bounds, keys).filter((F.col("day") >= F.col("read_from")) & (F.col("close") >= F.col("limit")))
-    rows = with_indicators(enrich(bars.select(*new.columns)))
+    # Calendar and features follow from a bar's own values, so they needn't be shuffled.
+    rows = with_indicators(with_event_time(bars).select(*keys, *SERIES_ORDER), in_arrays=True)
     rows = rows.join(bounds.select(*keys, "since"), keys).filter(_day(F.col("ts")) >= F.col("since"))
+    rows = with_bar_features(with_calendar(rows))
     rows.select(*TABLE_COLUMNS).write.mode("overwrite").parquet(folder["rows"])
     written = spark.read.schema(rows.select(*TABLE_COLUMNS).schema).parquet(folder["rows"])
     days = written.groupBy(*keys, _day(F.col("ts")).alias("day")).agg(F.count(F.lit(1)).alias("bars"))
@@ -223,16 +240,28 @@ def incremental_indicator_update(
     """
     received = F.col("received_at")
     done = max(commits(spark, state_dir), default=None)
-    new, more = raw, False
+    new, before, more = raw, None, False
     if done:
-        more = raw.filter(received == ntz_literal(done.latest)).count() != done.rows_at_latest
-        new = raw.filter(received >= ntz_literal(done.latest) if more else received > ntz_literal(done.latest))
+        latest = ntz_literal(done.latest)
+        more = raw.filter(received == latest).count() != done.rows_at_latest
+        new, before = (raw.filter(received >= latest), raw.filter(received < latest)) if more else (
+            raw.filter(received > latest), raw.filter(received <= latest)
+        )
     version = done.version if done else 0
-    for latest in latest_arrivals(new, step)[:stop_after]:
-        version += 1
-        until = ntz_literal(latest)
-        _write_version(raw.filter(received <= until), new.filter(received <= until), state_dir, version, recount=more)
-        path, fs = _commit_files(spark, state_dir, Commit(version, latest, raw.filter(received == until).count()).name)
-        fs.create(path, False).close()
-        new, more = raw.filter(received > until), False
+    increments = latest_arrivals(new, step)[:stop_after]
+    if increments:
+        ends = [ntz_literal(latest) for latest, _ in increments]
+        at_end = dict(raw.filter(received.isin(ends)).groupBy("received_at").count().collect())
+        folder = run_folder(spark, "incoming_bars")
+        incoming = _stage_incoming(new.filter(received <= ends[-1]), step, folder)
+        for latest, period in increments:
+            version += 1
+            arrived = incoming.filter(F.col("period") <= period).select(*raw.columns)
+            arrived = arrived if before is None else before.unionByName(arrived)
+            taken = incoming.filter(F.col("period") == period).select(*raw.columns)
+            _write_version(arrived, taken, state_dir, version, recount=more)
+            path, fs = _commit_files(spark, state_dir, Commit(version, latest, at_end[latest]).name)
+            fs.create(path, False).close()
+            more = False
+        remove_own_folder(spark, folder)
     return read_indicator_table(spark, state_dir)

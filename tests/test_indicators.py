@@ -43,6 +43,17 @@ def test_degenerate_series(spark):
     assert with_indicators(empty).count() == 0
 
 
+def test_arrays_give_exactly_the_values_of_windows(spark):
+    """Made-up closes with flat stretches and very large numbers, in blocks shorter than the longest frame too."""
+    rng = random.Random(5)
+    closes = [rng.choice([7.0, 7.1, rng.uniform(0.001, 90), 1.5e308 * (i > 380)]) or 3.3 for i in range(400)]
+    bars = bars_from_closes(spark, closes)
+    for rows in (bars, bars.limit(1), bars.limit(0)):
+        for block_rows in (37, 50_000):
+            windows, arrays = (_by_ts(with_indicators(rows, block_rows=block_rows, in_arrays=way)) for way in (False, True))
+            assert list(map(repr, arrays)) == list(map(repr, windows))
+
+
 def test_zigzag_rsi_and_change(spark):
     bars = bars_from_closes(spark, [10, 12, 11, 14, 13])
     rsi = [r["rsi_14"] for r in _by_ts(with_indicators(bars))]
